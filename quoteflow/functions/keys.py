@@ -22,15 +22,16 @@ def event_key(symbol: Column, minute: Column) -> Column:
 
 
 def slot_start(ts: Column, minutes: int = 5) -> Column:
-    """Start of the fixed ``minutes`` slot holding a zone-less timestamp.
+    """Start of the fixed ``minutes`` slot (a divisor of 60) holding a zone-less timestamp.
 
-    Works on the microsecond count since the epoch, so no session time zone is read.
+    Built from the wall-clock fields, which never read the session time zone.
     """
-    width = minutes * 60 * 1_000_000
-    base = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", base, ts)
-    floored = micros - F.pmod(micros, F.lit(width))
-    return F.timestamp_add("MICROSECOND", floored, base)
+    if 60 % minutes:
+        raise ValueError("slot width must divide an hour")
+    ts = ts.cast("timestamp_ntz")
+    minute = F.minute(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                minute - minute % F.lit(minutes), F.lit(0))
 
 
 def batch_label(slot: Column) -> Column:
