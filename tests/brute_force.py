@@ -75,3 +75,39 @@ def first_per_key(events, order):
         if k not in best or order(e) < order(best[k]):
             best[k] = e
     return best
+
+
+def slot_of(ts: dt.datetime, minutes: int = 5) -> dt.datetime:
+    return ts.replace(minute=ts.minute - ts.minute % minutes, second=0, microsecond=0)
+
+
+def sequential_loader(log_rows, minutes: int = 5, lookback=dt.timedelta(hours=1)):
+    """Run the scheduled loader one run at a time, as a scheduler would.
+
+    Returns (bronze by key, silver by key, [(run_at, nulls, non_positive, total)]).
+    """
+    step = dt.timedelta(minutes=minutes)
+    by_slot = {}
+    for r in log_rows:
+        by_slot.setdefault(slot_of(r["timestamp"], minutes), []).append(r)
+    if not by_slot:
+        return {}, {}, []
+    bronze, silver, gates = {}, {}, []
+    slot, last = min(by_slot), max(by_slot)
+    while slot <= last:
+        run_at = slot + step
+        run_events = events_of(by_slot.get(slot, []))
+        best = first_per_key(run_events, lambda e: (e["ingested_at"], e["partition"], e["offset"]))
+        for k, e in best.items():
+            if k not in bronze:
+                bronze[k] = dict(e, loaded_at=run_at)
+        cutoff = run_at - lookback
+        for k, b in bronze.items():
+            if (b["price_usd"] is not None and k not in silver and b["ingested_at"] >= cutoff):
+                silver[k] = b
+        nulls = sum(1 for b in bronze.values() if b["price_usd"] is None and b["ingested_at"] >= cutoff)
+        recent = [s for s in silver.values() if s["ingested_at"] >= cutoff]
+        non_pos = sum(1 for s in recent if s["price_usd"] <= 0)
+        gates.append((run_at, nulls, non_pos, nulls + len(recent)))
+        slot += step
+    return bronze, silver, gates
