@@ -39,7 +39,14 @@ def number_within(df: DataFrame, group: str, order: Sequence[Column]) -> DataFra
     split over several tasks; each task numbers its rows locally, and a small table of
     per-task group counts gives every task the number of the group's rows before it.
     """
-    sorted_rows = (df.repartitionByRange(F.col(group), *order)
+    spark = df.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The spans are computed by a second, narrower pass over the key columns.  Both
+    # passes must number tasks alike: a fixed task count keeps adaptive execution from
+    # merging ranges, and the range bounds come from the same deterministic sample.
+    # Rows tied on every sort key may swap places between passes, which leaves the
+    # per-task counts, and so every number, unchanged.
+    sorted_rows = (df.repartitionByRange(tasks, F.col(group), *order)
                    .sortWithinPartitions(F.col(group), *order)
                    .withColumn("_task", F.spark_partition_id())
                    .withColumn("_pos", F.monotonically_increasing_id()))
@@ -94,8 +101,7 @@ def symbol_filter(silver: DataFrame, tracked_symbols: DataFrame | None = None,
     """Silver rows whose exact symbol is configured; ``symbols`` replaces the table's list."""
     if symbols is not None:
         return price_rows_in(silver, list(symbols))
-    return silver.join(tracked_list(tracked_symbols).distinct(), "symbol", "left_semi").select(
-        *SILVER_COLUMNS)
+    return silver.join(tracked_list(tracked_symbols), "symbol", "left_semi").select(*SILVER_COLUMNS)
 
 
 def price_rows_in(silver: DataFrame, symbols: list[str]) -> DataFrame:

@@ -38,7 +38,7 @@ def keep_symbols(events: DataFrame, tracked_symbols: DataFrame | None = None,
     if symbols is not None:
         symbols = list(symbols)
         return events.where(F.col("symbol").isin(symbols) if symbols else F.lit(False))
-    return events.join(tracked_list(tracked_symbols).distinct(), "symbol", "left_semi")
+    return events.join(tracked_list(tracked_symbols), "symbol", "left_semi")
 
 
 def event_messages(events: DataFrame) -> DataFrame:
