@@ -31,38 +31,40 @@ def change_cards(silver: DataFrame) -> DataFrame:
     return latest_prices(silver).select("symbol", "change_24h_pct", "ingested_at")
 
 
-def number_within(df: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
-    """Add ``rn``, counting from 1 within each ``group`` value in ``order``.
-
-    A window partitioned by the group would put a hot group into one task.  Instead
-    the rows are range-partitioned and sorted by (group, order), so a hot group is
-    split over several tasks; each task numbers its rows locally, and a small table of
-    per-task group counts gives every task the number of the group's rows before it.
+def hour_of(ts: Column) -> Column:
+    """The zone-less hour holding a timestamp, built from its wall-clock fields."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
+def rank_newest_first(df: DataFrame, group: str, time_col: str,
+                      ties: Sequence[str] = ()) -> DataFrame:
+    """Add ``rn``, counting from 1 within each ``group`` value, newest ``time_col`` first,
+    then the ``ties`` columns descending.
+
+    A window partitioned by the group alone would put a hot group into one task.
+    Rows are numbered instead within (group, hour of ``time_col``), so a hot group is
+    spread over its hours, and each hour is offset by the exact number of the group's
+    rows in later hours.  Those counts are a partial aggregate per (group, hour), so
+    nothing depends on sampling and the numbering is the same on every evaluation.
     """
-    spark = df.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The spans are computed by a second, narrower pass over the key columns.  Both
-    # passes must number tasks alike: a fixed task count keeps adaptive execution from
-    # merging ranges, and the range bounds come from the same deterministic sample.
-    # Rows tied on every sort key may swap places between passes, which leaves the
-    # per-task counts, and so every number, unchanged.
-    sorted_rows = (df.repartitionByRange(tasks, F.col(group), *order)
-                   .sortWithinPartitions(F.col(group), *order)
-                   .withColumn("_task", F.spark_partition_id())
-                   .withColumn("_pos", F.monotonically_increasing_id()))
-    spans = (sorted_rows.groupBy("_task", group)
-             .agg(F.min("_pos").alias("_first"), F.count("*").alias("_n")))
-    before = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (sorted_rows.join(spans.select("_task", group, "_first", "_before"), ["_task", group])
-            .withColumn("rn", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int"))
-            .drop("_task", "_pos", "_first", "_before"))
+    order = [F.col(time_col).desc(), *[F.col(c).desc() for c in ties]]
+    hours = df.withColumn("_hour", hour_of(F.col(time_col)))
+    counts = hours.groupBy(group, "_hour").agg(F.count("*").alias("_n"))
+    later = (Window.partitionBy(group).orderBy(F.col("_hour").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(group, "_hour",
+                            F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(group, "_hour").orderBy(*order)
+    numbered = hours.withColumn("_local", F.row_number().over(within))
+    return (numbered.join(offsets, [group, "_hour"], "left")
+            .withColumn("rn", (F.col("_before") + F.col("_local")).cast("int"))
+            .drop("_hour", "_local", "_before"))
 
 
 def rank_by_recency(silver: DataFrame) -> DataFrame:
     """Every Silver row numbered within its symbol, newest first."""
-    order = [F.col(c).desc() for c in RECENCY_ORDER]
-    return number_within(silver, "symbol", order).select(
+    return rank_newest_first(silver, "symbol", "ingested_at", ["event_id", "price_usd"]).select(
         "symbol", "rn", "event_id", "ingested_at", "price_usd", "change_24h_pct")
 
 
