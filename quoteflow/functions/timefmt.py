@@ -56,3 +56,16 @@ def iso_text_to_ntz(text: Column) -> Column:
     """
     wall = F.regexp_replace(text, r"\+00:00$", "")
     return F.when(text.rlike(ISO_UTC_PATTERN), wall.try_cast("timestamp_ntz"))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` (zone-less timestamps), fractions kept.
+
+    Built from the calendar date and the wall-clock fields, so no session time zone
+    is read.
+    """
+    def time_of_day(ts: Column) -> Column:
+        return (F.hour(ts) * 3600 + F.minute(ts) * 60
+                + F.date_part(F.lit("SECOND"), ts).cast("double"))
+    days = F.datediff(end.cast("date"), start.cast("date"))
+    return days.cast("double") * 86400.0 + time_of_day(end) - time_of_day(start)

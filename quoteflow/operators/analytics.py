@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteflow.functions.timefmt import as_naive, ntz_literal
+from quoteflow.functions.timefmt import as_naive, ntz_literal, seconds_between
 from quoteflow.operators.dedup import last_per_key
 from quoteflow.schemas import SILVER_COLUMNS
 
@@ -139,3 +139,27 @@ def stranded_rows(bronze: DataFrame, silver: DataFrame,
     return (priced.join(silver.select("event_id"), "event_id", "left_anti")
             .select("event_id", "symbol", "price_usd", "ingested_at", "loaded_at",
                     late.alias("late")))
+
+
+def reading_gaps(silver: DataFrame, min_gap: _dt.timedelta = _dt.timedelta(minutes=30)
+                 ) -> DataFrame:
+    """Per exact symbol, every gap longer than ``min_gap`` between consecutive readings.
+
+    Gaps inside one hour come from a window over (symbol, hour), so a hot symbol is
+    spread over its hours; gaps that span hours come from the small per-(symbol, hour)
+    table of first and last readings.  Together they are every consecutive pair.
+    """
+    readings = silver.select("symbol", "ingested_at").withColumn("_hour", hour_of(F.col("ingested_at")))
+    inside = (readings.withColumn("gap_start", F.lag("ingested_at").over(
+        Window.partitionBy("symbol", "_hour").orderBy("ingested_at")))
+        .select("symbol", "gap_start", F.col("ingested_at").alias("gap_end")))
+    hours = readings.groupBy("symbol", "_hour").agg(F.min("ingested_at").alias("first"),
+                                                    F.max("ingested_at").alias("last"))
+    across = (hours.withColumn("gap_start", F.lag("last").over(
+        Window.partitionBy("symbol").orderBy("_hour")))
+        .select("symbol", "gap_start", F.col("first").alias("gap_end")))
+    seconds = seconds_between(F.col("gap_start"), F.col("gap_end"))
+    return (inside.unionByName(across).where(F.col("gap_start").isNotNull())
+            .withColumn("gap_minutes", seconds / 60.0)
+            .where(seconds > min_gap.total_seconds())
+            .select("symbol", "gap_start", "gap_end", "gap_minutes"))
