@@ -58,14 +58,15 @@ def iso_text_to_ntz(text: Column) -> Column:
     return F.when(text.rlike(ISO_UTC_PATTERN), wall.try_cast("timestamp_ntz"))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Seconds from ``start`` to ``end`` (zone-less timestamps), fractions kept.
+def micros_between(start: Column, end: Column) -> Column:
+    """Whole microseconds from ``start`` to ``end`` (zone-less timestamps), as BIGINT.
 
     Built from the calendar date and the wall-clock fields, so no session time zone
     is read.
     """
     def time_of_day(ts: Column) -> Column:
-        return (F.hour(ts) * 3600 + F.minute(ts) * 60
-                + F.date_part(F.lit("SECOND"), ts).cast("double"))
-    days = F.datediff(end.cast("date"), start.cast("date"))
-    return days.cast("double") * 86400.0 + time_of_day(end) - time_of_day(start)
+        seconds = F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)
+        return (F.hour(ts).cast("bigint") * 3_600_000_000 + F.minute(ts).cast("bigint") * 60_000_000
+                + seconds.cast("bigint"))
+    days = F.datediff(end.cast("date"), start.cast("date")).cast("bigint")
+    return days * 86_400_000_000 + time_of_day(end) - time_of_day(start)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteflow.functions.timefmt import as_naive, ntz_literal, seconds_between
+from quoteflow.functions.timefmt import as_naive, micros_between, ntz_literal
 from quoteflow.operators.dedup import last_per_key
 from quoteflow.schemas import SILVER_COLUMNS
 
@@ -158,8 +158,8 @@ def reading_gaps(silver: DataFrame, min_gap: _dt.timedelta = _dt.timedelta(minut
     across = (hours.withColumn("gap_start", F.lag("last").over(
         Window.partitionBy("symbol").orderBy("_hour")))
         .select("symbol", "gap_start", F.col("first").alias("gap_end")))
-    seconds = seconds_between(F.col("gap_start"), F.col("gap_end"))
+    micros = micros_between(F.col("gap_start"), F.col("gap_end"))
     return (inside.unionByName(across).where(F.col("gap_start").isNotNull())
-            .withColumn("gap_minutes", seconds / 60.0)
-            .where(seconds > min_gap.total_seconds())
+            .withColumn("gap_minutes", micros.cast("double") / F.lit(60_000_000.0))
+            .where(micros > F.lit(int(min_gap.total_seconds() * 1_000_000)))
             .select("symbol", "gap_start", "gap_end", "gap_minutes"))
