@@ -43,6 +43,14 @@ def rows_missing_from(source: DataFrame, target: DataFrame, key: str = "event_id
     return source.join(target_keys, on, "left_anti")
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """One merge source from several drained batches, duplicates kept (matched by name)."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out
+
+
 def bronze_rows(events: DataFrame, loaded_at: _dt.datetime | str) -> DataFrame:
     """Typed events as Bronze rows stamped with the load time."""
     return (events.withColumn("loaded_at", ntz_literal(loaded_at))
@@ -68,7 +76,9 @@ def silver_candidates(bronze: DataFrame, now: _dt.datetime | str | None,
                       lookback: _dt.timedelta | None = DEFAULT_LOOKBACK) -> DataFrame:
     """Bronze rows fit for Silver: inside the lookback, priced, one per ``event_id``
     (smallest ``ingested_at``, then ``loaded_at``, then payload text)."""
-    recent = lookback_window(bronze, now, lookback).where(F.col("price_usd").isNotNull())
+    recent = lookback_window(bronze, now, lookback).where(
+        F.col("event_id").isNotNull() & F.col("symbol").isNotNull()
+        & F.col("ingested_at").isNotNull() & F.col("price_usd").isNotNull())
     return first_per_key(recent, ["event_id"], ["ingested_at", "loaded_at", "raw_payload"],
                          columns=SILVER_COLUMNS)
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators.decode import events_of, judge_log, judge_text, quarantine_of
 from quoteflow.operators.dedup import dedup_bronze, dedup_events, dedup_silver, first_per_key
-from quoteflow.operators.merge import (DEFAULT_LOOKBACK, bronze_rows, rows_missing_from,
-                                       silver_inserts)
+from quoteflow.operators.merge import (DEFAULT_LOOKBACK, bronze_rows, lookback_window,
+                                       rows_missing_from, silver_inserts)
+from quoteflow.operators.quality import silver_quarantine
 from quoteflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from quoteflow.session import checkpoint_root
 from quoteflow.sources.archive import archive_lines, write_archive
@@ -27,6 +28,11 @@ from quoteflow.sources.tables import (append_bronze, append_silver, create_table
                                       read_bronze, read_silver, write_new_table)
 
 
+class InvalidRows(ValueError):
+    """Raised in strict mode, before anything is written, when a batch holds rows that
+    cannot be loaded."""
+
+
 @dataclass
 class LoadReport:
     """Counts of one load and the rows it inserted (checkpointed, safe to reuse)."""
@@ -46,7 +52,7 @@ def _pin(df: DataFrame) -> DataFrame:
 def load_bronze(spark: SparkSession, batch: DataFrame, bronze_path: str,
                 now: _dt.datetime | str, existing: DataFrame | None = None,
                 quarantine_path: str | None = None, dedupe_source: bool = True,
-                same_date: bool = False) -> LoadReport:
+                same_date: bool = False, on_invalid: str = "quarantine") -> LoadReport:
     """Load one drained batch of log records into Bronze, inserting only absent keys.
 
     Records that are not events are set aside with a reason (and appended to
@@ -59,6 +65,9 @@ def load_bronze(spark: SparkSession, batch: DataFrame, bronze_path: str,
     judged = judge_log(batch).persist(StorageLevel.MEMORY_AND_DISK)
     counts = judged.agg(F.count("*").alias("consumed"),
                         F.count_if(F.col("reason").isNotNull()).alias("quarantined")).first()
+    if on_invalid == "fail" and counts["quarantined"]:
+        judged.unpersist()
+        raise InvalidRows(f"{counts['quarantined']} message(s) are not price events")
     quarantine = quarantine_of(judged)
     if quarantine_path:
         quarantine.write.mode("append").parquet(quarantine_path)
@@ -77,11 +86,17 @@ def load_bronze(spark: SparkSession, batch: DataFrame, bronze_path: str,
 
 def load_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
                 now: _dt.datetime | str | None, lookback: _dt.timedelta | None = DEFAULT_LOOKBACK,
-                existing: DataFrame | None = None) -> LoadReport:
+                existing: DataFrame | None = None, on_invalid: str = "quarantine") -> LoadReport:
     """Merge Bronze's lookback window into Silver: priced rows, one per key, keys Silver
     lacks.  ``lookback=None`` backfills from all of Bronze.  Runs even when the last
-    Bronze load was empty."""
+    Bronze load was empty.  Rows lacking a value Silver requires stay in Bronze (see
+    ``silver_quarantine``); ``on_invalid="fail"`` raises :class:`InvalidRows` instead,
+    before any write."""
     create_table_if_absent(spark, silver_path, SILVER_SCHEMA)
+    if on_invalid == "fail":
+        held = silver_quarantine(lookback_window(bronze, now, lookback)).limit(1).count()
+        if held:
+            raise InvalidRows("Bronze rows in the lookback lack a value Silver requires")
     current = existing if existing is not None else read_silver(spark, silver_path)
     inserts = _pin(silver_inserts(bronze, current, now, lookback))
     inserted = inserts.count()

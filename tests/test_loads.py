@@ -112,3 +112,20 @@ def test_empty_window_fails_the_gate(spark, log, scratch):
     verdict = quality.gate(empty, read_bronze(spark, bronze), "2026-08-07 12:00:00").first()
     assert tuple(verdict)[:4] == (0, 0, 0, False)
     assert verdict.message.endswith("producer or Kafka may be stalled")
+
+
+def test_strict_mode_raises_before_writing(spark, log, scratch):
+    from quoteflow.sources.tables import path_exists
+    with pytest.raises(jobs.InvalidRows):
+        jobs.load_bronze(spark, log, f"{scratch}/bronze", NOW, on_invalid="fail")
+    assert read_bronze(spark, f"{scratch}/bronze").count() == 0
+    report = jobs.load_bronze(spark, log.where("offset <= 8"), f"{scratch}/bronze", NOW)
+    with pytest.raises(jobs.InvalidRows):
+        jobs.load_silver(spark, report.rows, f"{scratch}/silver", NOW, on_invalid="fail")
+    assert read_silver(spark, f"{scratch}/silver").count() == 0
+    assert path_exists(spark, f"{scratch}/silver")
+
+
+def test_union_of_batches_keeps_repeats(spark, log):
+    from quoteflow.operators.merge import union_batches
+    assert union_batches(log, log.where("offset < 3")).count() == len(MESSAGES) + 3
