@@ -2,9 +2,10 @@
 
 Every job keeps values in columns (nothing is pasted into SQL text), reads its
 clock from a ``now`` parameter, and hands back the rows it wrote.  Inserted rows
-are checkpointed to the session's shared checkpoint folder before they are
-appended: after the append the anti-join that found them would find nothing, and
-the checkpoint also means a lost executor cannot change what was written.
+are first written as a staging Parquet table under the session's shared checkpoint
+folder, then appended from there: after the append the anti-join that found them
+would find nothing, and the staged copy also means a lost executor cannot change
+what was written.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from quoteflow.operators.merge import (DEFAULT_LOOKBACK, bronze_rows, lookback_w
                                        rows_missing_from, silver_inserts)
 from quoteflow.operators.quality import silver_quarantine
 from quoteflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
-from quoteflow.session import checkpoint_root
+from quoteflow.session import scratch_path
 from quoteflow.sources.archive import archive_lines, write_archive
 from quoteflow.sources.tables import (append_bronze, append_silver, create_table_if_absent,
                                       read_bronze, read_silver, write_new_table)
@@ -45,8 +46,11 @@ class LoadReport:
 
 
 def _pin(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize rows as a staging Parquet table in the shared checkpoint folder."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "staged")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def load_bronze(spark: SparkSession, batch: DataFrame, bronze_path: str,
