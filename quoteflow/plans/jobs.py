@@ -1,11 +1,13 @@
 """Load, repair, archive and replay jobs over Parquet tables.
 
-Every job keeps values in columns (nothing is pasted into SQL text), reads its
-clock from a ``now`` parameter, and hands back the rows it wrote.  Inserted rows
-are first written as a staging Parquet table under the session's shared checkpoint
-folder, then appended from there: after the append the anti-join that found them
-would find nothing, and the staged copy also means a lost executor cannot change
-what was written.
+Every job keeps values in columns (nothing is pasted into SQL text) and reads its
+clock from a ``now`` parameter.  Inserts are appended straight from the anti-join
+that finds them and counted on the way by an observation: files of a running write
+become visible only when it commits, so a task re-run after a lost executor sees
+the same target.  With ``keep_rows=True`` the inserted rows are first written as a
+staging Parquet table under the session's shared checkpoint folder and appended
+from there, because after the append the anti-join would find nothing; the report
+then carries them.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.operators.decode import events_of, judge_log, judge_text, quarantine_of
@@ -41,7 +43,7 @@ class LoadReport:
     quarantined: int
     offered: int
     inserted: int
-    rows: DataFrame
+    rows: DataFrame | None = None
     quarantine: DataFrame | None = None
 
 
@@ -53,10 +55,24 @@ def _pin(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _insert(rows: DataFrame, append, path: str, keep_rows: bool) -> tuple[int, DataFrame | None]:
+    """Append rows with ``append(df, path)``; returns the count and, if kept, the rows."""
+    if keep_rows:
+        staged = _pin(rows)
+        n = staged.count()
+        if n:
+            append(staged, path)
+        return n, staged
+    seen = Observation("inserted")
+    append(rows, path, seen)
+    return int(seen.get.get("n", 0)), None
+
+
 def load_bronze(spark: SparkSession, batch: DataFrame, bronze_path: str,
                 now: _dt.datetime | str, existing: DataFrame | None = None,
                 quarantine_path: str | None = None, dedupe_source: bool = True,
-                same_date: bool = False, on_invalid: str = "quarantine") -> LoadReport:
+                same_date: bool = False, on_invalid: str = "quarantine",
+                keep_rows: bool = False) -> LoadReport:
     """Load one drained batch of log records into Bronze, inserting only absent keys.
 
     Records that are not events are set aside with a reason (and appended to
@@ -78,19 +94,18 @@ def load_bronze(spark: SparkSession, batch: DataFrame, bronze_path: str,
     events = events_of(judged)
     source = dedup_events(events) if dedupe_source else events
     offered = counts["consumed"] - counts["quarantined"]
-    inserts = _pin(rows_missing_from(bronze_rows(source, now), current,
-                                     source_rows=offered, same_date=same_date))
-    inserted = inserts.count()
-    if inserted:
-        append_bronze(inserts, bronze_path)
+    inserted, kept = _insert(rows_missing_from(bronze_rows(source, now), current,
+                                               source_rows=offered, same_date=same_date),
+                             append_bronze, bronze_path, keep_rows)
     judged.unpersist()
-    return LoadReport(counts["consumed"], counts["quarantined"], offered, inserted, inserts,
+    return LoadReport(counts["consumed"], counts["quarantined"], offered, inserted, kept,
                       quarantine)
 
 
 def load_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
                 now: _dt.datetime | str | None, lookback: _dt.timedelta | None = DEFAULT_LOOKBACK,
-                existing: DataFrame | None = None, on_invalid: str = "quarantine") -> LoadReport:
+                existing: DataFrame | None = None, on_invalid: str = "quarantine",
+                keep_rows: bool = False) -> LoadReport:
     """Merge Bronze's lookback window into Silver: priced rows, one per key, keys Silver
     lacks.  ``lookback=None`` backfills from all of Bronze.  Runs even when the last
     Bronze load was empty.  Rows lacking a value Silver requires stay in Bronze (see
@@ -102,11 +117,9 @@ def load_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
         if held:
             raise InvalidRows("Bronze rows in the lookback lack a value Silver requires")
     current = existing if existing is not None else read_silver(spark, silver_path)
-    inserts = _pin(silver_inserts(bronze, current, now, lookback))
-    inserted = inserts.count()
-    if inserted:
-        append_silver(inserts, silver_path)
-    return LoadReport(inserted, 0, inserted, inserted, inserts)
+    inserted, kept = _insert(silver_inserts(bronze, current, now, lookback), append_silver,
+                             silver_path, keep_rows)
+    return LoadReport(inserted, 0, inserted, inserted, kept)
 
 
 def repair_bronze(spark: SparkSession, bronze: DataFrame, out_path: str) -> DataFrame:
@@ -149,7 +162,7 @@ def archive_batch(batch: DataFrame, archive_path: str | None, slot_minutes: int
 
 def replay_archive(spark: SparkSession, lines: DataFrame, bronze_path: str,
                    now: _dt.datetime | str, existing: DataFrame | None = None,
-                   quarantine_path: str | None = None) -> LoadReport:
+                   quarantine_path: str | None = None, keep_rows: bool = False) -> LoadReport:
     """Reload Bronze from archive lines ``(dt, batch, line)``, inserting absent keys only.
 
     Lines are judged like log messages.  Events keep one per key: smallest
@@ -171,10 +184,9 @@ def replay_archive(spark: SparkSession, lines: DataFrame, bronze_path: str,
                           columns=["event_id", "symbol", "price_usd", "change_24h_pct",
                                    "source_updated_at", "ingested_at", "raw_payload"])
     offered = counts["consumed"] - counts["quarantined"]
-    inserts = _pin(rows_missing_from(bronze_rows(first, now), current, source_rows=offered))
-    inserted = inserts.count()
-    if inserted:
-        append_bronze(inserts, bronze_path)
+    inserted, kept = _insert(rows_missing_from(bronze_rows(first, now), current,
+                                               source_rows=offered),
+                             append_bronze, bronze_path, keep_rows)
     judged.unpersist()
-    return LoadReport(counts["consumed"], counts["quarantined"], offered, inserted, inserts,
+    return LoadReport(counts["consumed"], counts["quarantined"], offered, inserted, kept,
                       quarantine)

@@ -7,7 +7,8 @@ switch to; the old files stay where they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteflow.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
@@ -48,25 +49,32 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
      .partitionBy(*partition_by).parquet(path))
 
 
-def append_bronze(df: DataFrame, path: str) -> None:
+def _observed(df: DataFrame, observation: Observation | None) -> DataFrame:
+    """Count the rows as they are written (attached last, so no sampling job sees it)."""
+    if observation is None:
+        return df
+    return df.observe(observation, F.count(F.lit(1)).alias("n"))
+
+
+def append_bronze(df: DataFrame, path: str, observation: Observation | None = None) -> None:
     """Append rows to Bronze, partitioned by ``dt``.
 
     Sorting each task's rows by ``dt`` lets the writer keep one file open at a time.
     """
-    (df.select(*BRONZE_SCHEMA.fieldNames()).sortWithinPartitions("dt")
-     .write.mode("append").partitionBy("dt").parquet(path))
+    out = df.select(*BRONZE_SCHEMA.fieldNames()).sortWithinPartitions("dt")
+    _observed(out, observation).write.mode("append").partitionBy("dt").parquet(path)
 
 
-def append_silver(df: DataFrame, path: str) -> None:
+def append_silver(df: DataFrame, path: str, observation: Observation | None = None) -> None:
     """Append rows to Silver, partitioned by ``dt`` and clustered by symbol and time.
 
     Range partitioning samples the keys, so a hot symbol is spread over several
     files instead of landing in one task.
     """
-    (df.select(*SILVER_SCHEMA.fieldNames())
-     .repartitionByRange("dt", "symbol", "ingested_at")
-     .sortWithinPartitions("dt", "symbol", "ingested_at")
-     .write.mode("append").partitionBy("dt").parquet(path))
+    out = (df.select(*SILVER_SCHEMA.fieldNames())
+           .repartitionByRange("dt", "symbol", "ingested_at")
+           .sortWithinPartitions("dt", "symbol", "ingested_at"))
+    _observed(out, observation).write.mode("append").partitionBy("dt").parquet(path)
 
 
 def write_new_table(df: DataFrame, path: str, sort_by: tuple[str, ...] | None = None) -> None:

@@ -119,7 +119,9 @@ def test_strict_mode_raises_before_writing(spark, log, scratch):
     with pytest.raises(jobs.InvalidRows):
         jobs.load_bronze(spark, log, f"{scratch}/bronze", NOW, on_invalid="fail")
     assert read_bronze(spark, f"{scratch}/bronze").count() == 0
-    report = jobs.load_bronze(spark, log.where("offset <= 8"), f"{scratch}/bronze", NOW)
+    report = jobs.load_bronze(spark, log.where("offset <= 8"), f"{scratch}/bronze", NOW,
+                              keep_rows=True)
+    assert report.rows.count() == report.inserted == 7
     with pytest.raises(jobs.InvalidRows):
         jobs.load_silver(spark, report.rows, f"{scratch}/silver", NOW, on_invalid="fail")
     assert read_silver(spark, f"{scratch}/silver").count() == 0
