@@ -163,3 +163,69 @@ def reading_gaps(silver: DataFrame, min_gap: _dt.timedelta = _dt.timedelta(minut
             .withColumn("gap_minutes", micros.cast("double") / F.lit(60_000_000.0))
             .where(micros > F.lit(int(min_gap.total_seconds() * 1_000_000)))
             .select("symbol", "gap_start", "gap_end", "gap_minutes"))
+
+
+def asof_before(probes: DataFrame, readings: DataFrame, group: str, probe_time: str,
+                reading_time: str, carry: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """For each probe row, the latest reading of the same group at or before ``probe_time``
+    (ties to the greatest ``order`` columns).  The reading's ``carry`` columns are added
+    as ``base_<name>``; they are NULL when there is no such reading.
+
+    An as-of join without a window over a whole group, which would put a hot group in
+    one task.  Probes and readings are interleaved in time within (group, hour), and
+    the last reading is carried forward there.  Probes whose hour holds no earlier
+    reading take the last reading of the group's latest earlier hour, found by a running
+    ``last`` over the small per-(group, hour) table.
+    """
+    order_key = F.struct(F.col("_t"), *[F.col(c) for c in order])
+    r = (readings.withColumn("_t", F.col(reading_time))
+         .select(group, "_t", F.struct(*[F.col(c).alias(f"base_{c}") for c in carry]).alias("_r"),
+                 order_key.alias("_o")))
+    probe_cols = probes.columns
+    left = probes.select(*probe_cols, F.col(probe_time).alias("_t"), F.lit(1).alias("_kind"))
+    right = r.select(*[F.col(group) if c == group else F.lit(None).cast(probes.schema[c].dataType).alias(c)
+                       for c in probe_cols], "_t", F.lit(0).alias("_kind"), "_r", "_o")
+    both = (left.withColumn("_r", F.lit(None).cast(r.schema["_r"].dataType))
+            .withColumn("_o", F.lit(None).cast(r.schema["_o"].dataType))
+            .unionByName(right).withColumn("_hour", hour_of(F.col("_t"))))
+    # Readings sort before probes at the same instant: "at or before".
+    upto = (Window.partitionBy(group, "_hour").orderBy("_t", "_kind")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    carried = (both.withColumn("_best", F.max_by("_r", "_o").over(upto))
+               .where(F.col("_kind") == 1))
+    per_hour = (r.withColumn("_hour", hour_of(F.col("_t"))).groupBy(group, "_hour")
+                .agg(F.max_by("_r", "_o").alias("_last")))
+    probe_hours = carried.select(group, "_hour").distinct()
+    earlier = (Window.partitionBy(group).orderBy("_hour")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    fallback = (per_hour.join(probe_hours, [group, "_hour"], "full")
+                .withColumn("_fallback", F.last("_last", ignorenulls=True).over(earlier))
+                .select(group, "_hour", "_fallback"))
+    picked = (carried.join(fallback, [group, "_hour"], "left")
+              .withColumn("_pick", F.coalesce(F.col("_best"), F.col("_fallback"))))
+    return picked.select(*probe_cols, *[F.col(f"_pick.base_{c}").alias(f"base_{c}") for c in carry])
+
+
+def price_change_check(silver: DataFrame, horizon: _dt.timedelta = _dt.timedelta(hours=24),
+                       tolerance: _dt.timedelta = _dt.timedelta(hours=1)) -> DataFrame:
+    """Each reading's copied 24-hour change next to one recomputed from Silver itself.
+
+    Silver is first reduced to one row per key.  The base is the symbol's latest reading
+    at or before ``ingested_at - horizon`` and not older than ``tolerance`` before that
+    mark; rows without such a base are left out.  The recomputed change is NULL when the
+    base price is not positive.
+    """
+    from quoteflow.operators.dedup import dedup_silver
+    rows = dedup_silver(silver).select("symbol", "event_id", "ingested_at", "price_usd",
+                                       "change_24h_pct")
+    seconds = int(horizon.total_seconds())
+    probes = rows.withColumn("_mark", F.timestamp_add("SECOND", F.lit(-seconds), F.col("ingested_at")))
+    based = asof_before(probes, rows, "symbol", "_mark", "ingested_at",
+                        carry=["ingested_at", "price_usd"], order=["event_id", "price_usd"])
+    oldest = F.timestamp_add("SECOND", F.lit(-int(tolerance.total_seconds())), F.col("_mark"))
+    computed = F.when(F.col("base_price_usd") > 0,
+                      (F.col("price_usd") / F.col("base_price_usd") - 1.0) * 100.0)
+    return (based.where(F.col("base_ingested_at") >= oldest)
+            .select("symbol", "event_id", "ingested_at", "price_usd", "change_24h_pct",
+                    "base_ingested_at", "base_price_usd", computed.alias("computed_change_pct"),
+                    (computed - F.col("change_24h_pct")).alias("change_gap")))
