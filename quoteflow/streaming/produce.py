@@ -28,15 +28,24 @@ def messages_of(polls: DataFrame, tracked_symbols: DataFrame | None = None,
 
 class SnapshotPublisher:
     def __init__(self, spark: SparkSession, log_path: str, tracked_symbols: DataFrame | None = None,
-                 symbols: Sequence[str] | None = None):
+                 symbols: Sequence[str] | None = None, kafka_servers: str | None = None,
+                 topic: str | None = None):
+        """Messages go to the file-backed log at ``log_path``, and also to a Kafka topic
+        when ``kafka_servers`` and ``topic`` are given (needs the Kafka connector)."""
         self.spark = spark
         self.log_path = log_path
         self.tracked_symbols = tracked_symbols
         self.symbols = symbols
+        self.kafka_servers = kafka_servers
+        self.topic = topic
 
     def handle(self, polls: DataFrame, batch_id: int) -> None:
         messages = messages_of(polls, self.tracked_symbols, self.symbols)
         append_changes(messages, self.log_path, batch_id)
+        if self.kafka_servers and self.topic:
+            from quoteflow.sources.log import publish_to_kafka
+            written = self.spark.read.parquet(self.log_path).where(f"batch_id = {int(batch_id)}")
+            publish_to_kafka(written, self.kafka_servers, self.topic)
 
     def run(self, snapshot_stream: DataFrame, checkpoint: str) -> None:
         query = (snapshot_stream.writeStream.foreachBatch(self.handle)
