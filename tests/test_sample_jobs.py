@@ -129,3 +129,35 @@ def test_silver_rebuild(spark, mid_dir):
                 r.volume_24h_usd, r.market_cap_usd) == (
             e["symbol"], e["price_usd"], e["change_24h_pct"], e["source_updated_at"],
             e["ingested_at"], e["dt"], e["volume_24h_usd"], e["market_cap_usd"])
+
+
+def test_minute_sample_and_latest_winners(spark, mid_dir):
+    from quoteflow.operators.decode import project_log
+    from quoteflow.schemas import LOG_SCHEMA
+    from quoteflow.streaming.latest import key_winners, latest_of
+    from quoteflow.streaming.minute_sample import minute_sample
+
+    events = events_of(_table("tick_log"))
+    def order(e):
+        return (e["ingested_at"], e["partition"], e["offset"])
+
+    firsts = {}
+    for e in events:
+        k = (e["symbol"], e["ingested_at"].replace(second=0, microsecond=0))
+        if k not in firsts or order(e) < order(firsts[k]):
+            firsts[k] = e
+    log = project_log(spark.read.schema(LOG_SCHEMA).parquet(f"{mid_dir}/tick_log.parquet"))
+    got = {(r.symbol, r.minute_start): r.event_id for r in minute_sample(log).collect()}
+    assert got == {k: e["event_id"] for k, e in firsts.items()}
+
+    winners = first_per_key(events, order)
+    latest = {}
+    for e in winners.values():
+        if e["price_usd"] is None:
+            continue
+        s = e["symbol"]
+        if s not in latest or (e["ingested_at"], e["event_id"]) > (latest[s]["ingested_at"], latest[s]["event_id"]):
+            latest[s] = e
+    got = {r.symbol: (r.price_usd, r.ingested_at) for r in
+           latest_of(key_winners(log)).collect()}
+    assert got == {s: (e["price_usd"], e["ingested_at"]) for s, e in latest.items()}
