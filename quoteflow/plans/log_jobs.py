@@ -13,7 +13,6 @@ from quoteflow.operators.decode import project_log, quarantine_log
 from quoteflow.operators.dedup import dedup_events
 from quoteflow.plans import jobs
 from quoteflow.plans.catalog import table
-from quoteflow.schemas import BRONZE_SCHEMA
 from quoteflow.session import scratch_path
 from quoteflow.sources import log as logsrc
 from quoteflow.sources.archive import read_archive

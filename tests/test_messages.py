@@ -3,7 +3,6 @@ import datetime as dt
 import pyarrow.parquet as pq
 from brute_force import events_of, first_per_key, judge
 from conftest import data_root
-from pyspark.sql import functions as F
 
 from quoteflow.operators.decode import project_log, quarantine_log
 from quoteflow.operators.dedup import dedup_events
@@ -116,4 +115,3 @@ def test_batch_counts_laws(spark):
     for s in first.values():
         per_slot[s] = per_slot.get(s, 0) + 1
     assert {r.batch_start: r.inserted for r in counts if r.inserted} == per_slot
-    assert F is not None
