@@ -59,9 +59,12 @@ def _observed(df: DataFrame, observation: Observation | None) -> DataFrame:
 def append_bronze(df: DataFrame, path: str, observation: Observation | None = None) -> None:
     """Append rows to Bronze, partitioned by ``dt``.
 
-    Sorting each task's rows by ``dt`` lets the writer keep one file open at a time.
+    Range partitioning on (``dt``, ``event_id``) gives each task a contiguous slice, so
+    a large load writes about one file per task rather than one per task and date, and
+    a busy date is split over several tasks.
     """
-    out = df.select(*BRONZE_SCHEMA.fieldNames()).sortWithinPartitions("dt")
+    out = (df.select(*BRONZE_SCHEMA.fieldNames())
+           .repartitionByRange("dt", "event_id").sortWithinPartitions("dt", "event_id"))
     _observed(out, observation).write.mode("append").partitionBy("dt").parquet(path)
 
 
