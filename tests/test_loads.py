@@ -131,3 +131,23 @@ def test_strict_mode_raises_before_writing(spark, log, scratch):
 def test_union_of_batches_keeps_repeats(spark, log):
     from quoteflow.operators.merge import union_batches
     assert union_batches(log, log.where("offset < 3")).count() == len(MESSAGES) + 3
+
+
+def test_archive_retry_replaces_only_its_run(spark, log, scratch):
+    from quoteflow.sources.archive import archive_lines, read_archive, write_archive
+    assert jobs.archive_batch(log, None) == "skipped"
+    path = f"{scratch}/archive"
+    lines = archive_lines(log)
+    write_archive(lines, path)
+    before = sorted(tuple(r) for r in read_archive(spark, path).collect())
+    assert len(before) == len(MESSAGES)
+    runs = sorted({(r[0], r[1]) for r in before})
+    assert runs == [(dt.date(2026, 8, 6), "batch_20260806T103500")]
+    # A made-up second run, then a retry of it with other content.
+    later = log.withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 10 MINUTES"))
+    write_archive(archive_lines(later.where("offset < 2")), path)
+    write_archive(archive_lines(later.where("offset = 5")), path)
+    after = read_archive(spark, path).collect()
+    assert sorted(tuple(r) for r in after if r.batch == "batch_20260806T103500") == before
+    assert [r.line for r in after if r.batch == "batch_20260806T104500"] == [MESSAGES[5]]
+    assert read_archive(spark, path, "2026-08-07", None).count() == 0
