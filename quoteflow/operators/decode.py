@@ -12,9 +12,10 @@ PROJECTED_COLUMNS = ["partition", "offset", "event_id", "symbol", "price_usd", "
                      "source_updated_at", "ingested_at", "raw_payload", "dt"]
 
 
-# Parsing runs at a few MB of message text per second per core; about 1 MB of
-# (compressed, columnar) input per parse task keeps tasks short but not tiny.
-PARSE_BYTES_PER_TASK = 1024 * 1024
+# Parsing runs at a few MB of message text per second per core; about 256 KB of
+# compressed, columnar input (about 1 MB of text) per parse task keeps tasks short
+# but not tiny.
+PARSE_BYTES_PER_TASK = 256 * 1024
 
 
 def spread(df: DataFrame) -> DataFrame:
