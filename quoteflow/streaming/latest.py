@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators.decode import events_of, judge_log
 from quoteflow.operators.dedup import first_per_key, last_per_key
-from quoteflow.sources.tables import path_exists
-from quoteflow.streaming.state import append_changes, compact, read_changes, use_disk_backed_state
+from quoteflow.streaming.state import (append_changes, compact, latest_batch_before, read_batch,
+                                       read_changes, use_disk_backed_state)
 
 WINNER_COLUMNS = ["symbol", "price_usd", "change_24h_pct", "ingested_at"]
 LATEST_ORDER = ["ingested_at", "event_id"]
@@ -50,19 +50,19 @@ class LatestPrices:
         self.latest_path = f"{self.root}/latest"
 
     def _table_before(self, batch_id: int) -> DataFrame | None:
-        if not path_exists(self.spark, self.latest_path):
-            return None
-        tables = self.spark.read.parquet(self.latest_path).where(F.col("batch_id") < batch_id)
-        last = tables.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return None
-        return tables.where(F.col("batch_id") == last).select(*LATEST_COLUMNS)
+        table = latest_batch_before(self.spark, self.latest_path, batch_id)
+        return None if table is None else table.select(*LATEST_COLUMNS)
 
     def handle(self, changed: DataFrame, batch_id: int) -> None:
         spark = self.spark
         append_changes(changed, self.winners_path, batch_id, sort_by=("symbol",))
-        changed = read_changes(spark, self.winners_path).where(F.col("batch_id") == batch_id)
+        changed = read_batch(spark, self.winners_path, batch_id)
         previous = self._table_before(batch_id)
+        if changed is None:
+            # No key changed its winner (the batch held no events): carry the table on.
+            if previous is not None:
+                append_changes(previous.coalesce(1), self.latest_path, batch_id)
+            return
         if previous is None:
             current = latest_of(changed)
         else:

@@ -50,7 +50,8 @@ def _rows(df):
 
 
 def test_latest_prices_follow_late_readings(spark, scratch):
-    _write(spark, f"{scratch}/log", [FIRST, SECOND])
+    # The middle arrival holds only junk, so it changes no key winner.
+    _write(spark, f"{scratch}/log", [FIRST, [b"[]", b"null"], SECOND])
     latest = LatestPrices(spark, f"{scratch}/latest")
     got = latest.run(stream_log(spark, f"{scratch}/log", max_files_per_trigger=1))
     prices = {r.symbol: r.price_usd for r in got.collect()}
