@@ -9,7 +9,8 @@ price.  Spark cannot chain two streaming aggregations, so:
 2. the handler advances a small per-symbol table: the new latest is the greater of
    the old latest and the batch's priced winners.  A winner only ever moves earlier,
    so this is exact unless a symbol's current latest key itself changed winner; only
-   those symbols are recomputed from the compacted changelog.
+   those symbols are recomputed from the compacted changelog, and a batch where no
+   such symbol exists reads no history at all.
 
 Each micro-batch writes the whole per-symbol table (one row per symbol) under its
 batch id, so a restart continues from the last committed table.
@@ -66,15 +67,21 @@ class LatestPrices:
         if previous is None:
             current = latest_of(changed)
         else:
-            moved = previous.join(changed.select("event_id"), "event_id", "left_semi").select("symbol")
-            kept = previous.join(moved, "symbol", "left_anti")
+            moved_rows = (previous.join(changed.select("event_id"), "event_id", "left_semi")
+                          .select("symbol").distinct().collect())
+            # Symbols whose current latest key changed winner: at most one per symbol.
+            moved_symbols = [r.symbol for r in moved_rows]
+            kept = previous.where(~F.col("symbol").isin(moved_symbols)) if moved_symbols else previous
             advanced = latest_of(kept.select("event_id", *WINNER_COLUMNS)
                                  .unionByName(changed.select("event_id", *WINNER_COLUMNS)))
-            advanced = advanced.join(moved, "symbol", "left_anti")
-            history = compact(read_changes(spark, self.winners_path, batch_id), ["event_id"],
-                              WINNER_COLUMNS)
-            redone = latest_of(history.join(moved, "symbol", "left_semi"))
-            current = advanced.unionByName(redone)
+            current = advanced
+            if moved_symbols:
+                advanced = advanced.where(~F.col("symbol").isin(moved_symbols))
+                # Compacted over every key: a key's winner may have moved to another symbol.
+                history = compact(read_changes(spark, self.winners_path, batch_id),
+                                  ["event_id"], WINNER_COLUMNS)
+                current = advanced.unionByName(
+                    latest_of(history.where(F.col("symbol").isin(moved_symbols))))
         append_changes(current.coalesce(1), self.latest_path, batch_id)
 
     def run(self, log_stream: DataFrame) -> DataFrame:
