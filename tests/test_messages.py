@@ -1,6 +1,8 @@
 import datetime as dt
+import os
 
 import pyarrow.parquet as pq
+import pytest
 from brute_force import events_of, first_per_key, judge
 from conftest import data_root
 
@@ -70,8 +72,11 @@ def test_edge_values_projection(spark):
 
 
 
-def test_sample_log_matches_brute_force(spark):
-    path = f"{data_root()}/sf0.01/tick_log.parquet"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sample_log_matches_brute_force(spark, folder):
+    path = f"{data_root()}/{folder}/tick_log.parquet"
+    if not os.path.exists(path):
+        pytest.skip(f"no {folder} sample")
     rows = pq.read_table(path).to_pylist()
     log = spark.read.schema(LOG_SCHEMA).parquet(path)
     got_q = {(r.partition, r.offset): r.reason for r in quarantine_log(log).collect()}
