@@ -63,8 +63,10 @@ def test_produce_ticks_messages(spark, mid_dir, polls):
         assert doc["ingested_at"] == polled.isoformat() + "+00:00"
 
 
-def test_bronze_loads(spark, mid_dir):
-    events = events_of(_table("tick_log"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bronze_loads(spark, folder):
+    mid_dir = f"{data_root()}/{folder}"
+    events = events_of(_table("tick_log", folder))
     best = first_per_key(events, lambda e: (e["ingested_at"], e["partition"], e["offset"]))
     first = {r.event_id: r for r in log_jobs.bronze_first_load(spark, mid_dir).collect()}
     assert set(first) == set(best)
@@ -73,7 +75,7 @@ def test_bronze_loads(spark, mid_dir):
         assert (r.symbol, r.price_usd, r.ingested_at, r.raw_payload, r.dt) == (
             e["symbol"], e["price_usd"], e["ingested_at"], e["raw_payload"], e["dt"])
         assert r.loaded_at == dt.datetime(2026, 3, 30)
-    stored = {r["event_id"] for r in _table("bronze_raw")}
+    stored = {r["event_id"] for r in _table("bronze_raw", folder)}
     merged = {r.event_id for r in log_jobs.merge_bronze(spark, mid_dir).collect()}
     assert merged == set(best) - stored
 
@@ -109,9 +111,11 @@ def test_archive_replay(spark, mid_dir):
         assert (r.raw_payload, r.dt, r.loaded_at) == (best[k]["line"], best[k]["dt"], dt.datetime(2026, 3, 30))
 
 
-def test_silver_rebuild(spark, mid_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_silver_rebuild(spark, folder):
+    mid_dir = f"{data_root()}/{folder}"
     events = []
-    for r in _table("bronze_raw"):
+    for r in _table("bronze_raw", folder):
         raw = r["raw_payload"]
         reason, e = judge(raw.encode() if raw is not None else None)
         if reason is None and e["price_usd"] is not None:
