@@ -52,8 +52,9 @@ def dedup_events(events: DataFrame) -> DataFrame:
 
 def dedup_bronze(bronze: DataFrame) -> DataFrame:
     """One Bronze row per ``event_id``: the one stored first (smallest ``loaded_at``, then
-    ``ingested_at``, then payload text), values as stored."""
-    return first_per_key(bronze, ["event_id"], ["loaded_at", "ingested_at", "raw_payload"])
+    ``ingested_at``, then payload text, a missing payload last), values as stored."""
+    return first_per_key(bronze, ["event_id"],
+                         [F.col("loaded_at"), F.col("ingested_at"), *nulls_last("raw_payload")])
 
 
 def dedup_silver(silver: DataFrame) -> DataFrame:

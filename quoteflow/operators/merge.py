@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.timefmt import as_naive, ntz_literal
-from quoteflow.operators.dedup import first_per_key
+from quoteflow.operators.dedup import first_per_key, nulls_last
 from quoteflow.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 
 # Source keys up to this many rows are broadcast to probe the target.
@@ -75,11 +75,13 @@ def lookback_window(df: DataFrame, now: _dt.datetime | str | None,
 def silver_candidates(bronze: DataFrame, now: _dt.datetime | str | None,
                       lookback: _dt.timedelta | None = DEFAULT_LOOKBACK) -> DataFrame:
     """Bronze rows fit for Silver: inside the lookback, priced, one per ``event_id``
-    (smallest ``ingested_at``, then ``loaded_at``, then payload text)."""
+    (smallest ``ingested_at``, then ``loaded_at``, then payload text, a missing payload
+    last)."""
     recent = lookback_window(bronze, now, lookback).where(
         F.col("event_id").isNotNull() & F.col("symbol").isNotNull()
         & F.col("ingested_at").isNotNull() & F.col("price_usd").isNotNull())
-    return first_per_key(recent, ["event_id"], ["ingested_at", "loaded_at", "raw_payload"],
+    return first_per_key(recent, ["event_id"],
+                         [F.col("ingested_at"), F.col("loaded_at"), *nulls_last("raw_payload")],
                          columns=SILVER_COLUMNS)
 
 

@@ -101,7 +101,7 @@ def bronze_dedup(spark: SparkSession, data_dir: str, out_path: str | None = None
 BRONZE_DEDUP_SQL = """
 SELECT event_id, symbol, price_usd, change_24h_pct, source_updated_at, ingested_at, raw_payload,
        loaded_at, dt FROM (
-  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at, ingested_at, raw_payload) AS rn
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at, ingested_at, raw_payload NULLS LAST) AS rn
   FROM bronze_raw) t
 WHERE rn = 1
 """
