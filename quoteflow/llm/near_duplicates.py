@@ -19,6 +19,7 @@ unless the group has no other.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import xxhash
@@ -61,10 +62,10 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     stored = prints.select(value.alias("b"), F.explode(F.array(*(
         F.struct(F.lit(i).alias("segment"), key.alias("key")) for i, key, _ in keys))).alias("at")).select("b", "at.*")
     # Two values that differ in one bit of a segment meet from the side where it is clear.
-    balls = [F.transform(
-        F.array_distinct(F.array(key, *(key.bitwiseOR(F.lit(1 << n if n < 63 else -(1 << 63))) for n in range(width)))),
-        lambda k, i=i: F.struct(F.lit(i).alias("segment"), k.alias("key"))) for i, key, width in keys]
-    asked = prints.select(value.alias("a"), F.explode(F.concat(*balls)).alias("at")).select("a", "at.*")
+    asked = reduce(DataFrame.union, (prints.select(
+        value.alias("a"), F.lit(i).alias("segment"), F.explode(F.array_distinct(F.array(
+            key, *(key.bitwiseOR(F.lit(1 << n if n < 63 else -(1 << 63))) for n in range(width))))).alias("key"))
+        for i, key, width in keys))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     met = asked.join(stored, ["segment", "key"]).where((F.col("a") != F.col("b")) & near)
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -27,6 +27,8 @@ SHARDS = 8
 ROUNDS = 3
 #: A community may fill at most one part in this many of a shard.
 PARTS = 4
+#: Groups of communities in a shard; where a shard overflows, one of them is cut.
+BUCKETS = 256
 #: Documents per task when places are numbered.
 TASK_ROWS = 50_000
 
@@ -83,18 +85,24 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS, rounds:
         "link", "part", F.col("start").alias("shard"), "n")
     homes = staged(propagated(communities, total / shards, shards, rounds), "shard-homes")
 
+    alone = F.col("shard").isNull()
+    order = F.when(alone, F.xxhash64("id")).otherwise(F.xxhash64("link", "part"))
     return _settled(staged(dealt.join(homes, ["link", "part"], "left").select(
-        "document", "id", F.coalesce("shard", "start").alias("shard"), F.col("shard").isNull().alias("alone")),
-        "shard-choices"), quota)
+        "document", "id", F.coalesce("shard", "start").alias("shard"), alone.alias("alone"),
+        F.pmod(order, F.lit(BUCKETS)).cast("int").alias("bucket")), "shard-choices"), quota)
 
 
 def _settled(rows: DataFrame, quota: list[int]) -> DataFrame:
-    """Number the documents of each shard, and move those beyond its quota to free places."""
-    groups = max(1, sum(quota) // TASK_ROWS)
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id", F.lit("bucket")), F.lit(groups)).cast("int"))
-    key = ["shard", "alone", "bucket"]
+    """Number the documents of each shard, and move those beyond its quota to free places.
+
+    Communities lie in buckets, so those that must move do so together, but for one bucket.
+    Buckets are divided further by document, since one community may fill a bucket.
+    """
+    slices = 1 + sum(quota) // (len(quota) * PARTS * TASK_ROWS)
+    rows = rows.withColumn("slice", F.pmod(F.xxhash64("id", F.lit("slice")), F.lit(slices)).cast("int"))
+    key = ["shard", "alone", "bucket", "slice"]
     counts = rows.groupBy(*key).agg(F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("alone", "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("shard").orderBy("alone", "bucket", "slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*key, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     loads = {row["shard"]: row["n"] for row in counts.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
 
