@@ -3,7 +3,7 @@
 A message is an event when it is UTF-8 text holding one strict JSON object (``NaN``
 and ``Infinity`` are not JSON) whose ``event_id``, ``symbol`` and ``ingested_at`` are
 non-null strings, whose ``ingested_at`` reads ``YYYY-MM-DDTHH:MM:SS[.ffffff]+00:00``,
-whose ``price_usd`` and ``change_24h_pct`` are numbers, null or absent, and whose
+whose ``price_usd`` and ``change_24h_pct`` are numbers a DOUBLE can hold, null or absent, and whose
 ``source_updated_at`` is an integer, null or absent.  Other fields do not matter.
 
 The text is parsed once into a VARIANT (Spark's strict JSON parser), and field types
@@ -42,7 +42,13 @@ def json_object(text: Column) -> Column:
     """A VARIANT holding the text's JSON object, or NULL when the text is not one JSON object."""
     core = F.btrim(text, F.lit(_JSON_SPACE))
     is_object_text = core.startswith("{") & core.endswith("}")
-    return F.when(is_object_text, F.try_parse_json(text))
+    # The parser stops after the first value, so the text is parsed as the first element of
+    # an array that its own hash ends: anything more in the text breaks or lengthens that.
+    mark = F.xxhash64(text).cast("string")
+    pair = F.when(is_object_text, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))))
+    whole = F.transform(F.array(pair), lambda p: F.when(
+        F.try_variant_get(p, "$[1]", "string") == mark, F.variant_get(p, "$[0]", "variant")))
+    return F.get(whole, F.lit(0))
 
 
 def field_kind(doc: Column, field: str) -> Column:
@@ -55,7 +61,8 @@ def _is_number(kind: Column) -> Column:
 
 
 def _is_integer(kind: Column) -> Column:
-    return (kind == "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+    # Integers beyond 64 bits are decimals of 19 digits or more; shorter ones had a ".0".
+    return (kind == "BIGINT") | kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
 
 
 def _absent_or_null(kind: Column) -> Column:
@@ -82,6 +89,10 @@ def judge_event(doc: Column, kinds: Column) -> Column:
     ingested_text = F.when(k["ingested_at"] == "STRING",
                            F.try_variant_get(doc, "$.ingested_at", "string"))
     ingested_at = iso_text_to_ntz(ingested_text)
+    price, change = (F.when(_is_number(k[f]), F.try_variant_get(doc, f"$.{f}", "double"))
+                     for f in ("price_usd", "change_24h_pct"))
+    infinite = F.coalesce(F.abs(price) == float("inf"), F.lit(False)) | F.coalesce(
+        F.abs(change) == float("inf"), F.lit(False))
     missing = None
     for f in REQUIRED_FIELDS:
         cond = _absent_or_null(k[f])
@@ -91,6 +102,7 @@ def judge_event(doc: Column, kinds: Column) -> Column:
         & (_absent_or_null(k["price_usd"]) | _is_number(k["price_usd"]))
         & (_absent_or_null(k["change_24h_pct"]) | _is_number(k["change_24h_pct"]))
         & (_absent_or_null(k["source_updated_at"]) | _is_integer(k["source_updated_at"]))
+        & ~infinite
     )
     reason = (F.when(doc.isNull(), F.lit(NOT_JSON))
               .when(missing, F.lit(MISSING_FIELD))
@@ -103,10 +115,8 @@ def judge_event(doc: Column, kinds: Column) -> Column:
                F.try_variant_get(doc, "$.event_id", "string")).alias("event_id"),
         F.when(k["symbol"] == "STRING",
                F.try_variant_get(doc, "$.symbol", "string")).alias("symbol"),
-        F.when(_is_number(k["price_usd"]),
-               F.try_variant_get(doc, "$.price_usd", "double")).alias("price_usd"),
-        F.when(_is_number(k["change_24h_pct"]),
-               F.try_variant_get(doc, "$.change_24h_pct", "double")).alias("change_24h_pct"),
+        price.alias("price_usd"),
+        change.alias("change_24h_pct"),
         epoch_seconds_to_ntz(epoch).alias("source_updated_at"),
         ingested_at.alias("ingested_at"),
     )

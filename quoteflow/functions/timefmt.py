@@ -7,9 +7,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch seconds Spark can hold as a timestamp: 0001-01-01 00:00:00 to 9999-12-31 23:59:59.
-_MIN_EPOCH = -62135596800
-_MAX_EPOCH = 253402300799
+# Epoch seconds that fit a timestamp, which counts microseconds in 64 bits.
+_MAX_EPOCH = 2 ** 63 // 1_000_000 - 1
 
 
 def ntz_literal(value: str | _dt.datetime) -> Column:
@@ -29,8 +28,8 @@ def as_naive(value: str | _dt.datetime) -> _dt.datetime:
 
 
 def epoch_seconds_to_ntz(epoch: Column) -> Column:
-    """Epoch seconds as UTC wall time; NULL, 0 and out-of-range values give NULL."""
-    valid = epoch.isNotNull() & (epoch != 0) & epoch.between(_MIN_EPOCH, _MAX_EPOCH)
+    """Epoch seconds as UTC wall time; NULL, 0 and what no timestamp can hold give NULL."""
+    valid = epoch.isNotNull() & (epoch != 0) & epoch.between(-_MAX_EPOCH, _MAX_EPOCH)
     base = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.when(valid, F.timestamp_add("SECOND", epoch, base))
 

@@ -1,10 +1,10 @@
 """Insert-only merges: rows whose key the target lacks.
 
 Plain Parquet has no ``MERGE``, so a merge is an anti-join on ``event_id`` followed
-by an append.  When the source is known to be small (a scheduled run), the target
-is first semi-joined against the broadcast source keys: the target is scanned once,
-column-pruned to its key, and never shuffled.  Beyond that bound both sides shuffle
-on the key (sort-merge), which stays balanced because keys are hashes.
+by an append.  The target is first reduced to the source's keys.  Where the planner
+finds the source small, as in a scheduled run, it sends those keys to the target's
+scan, which is then never shuffled.  Otherwise both sides shuffle on the key, which
+stays balanced because keys are hashes.
 """
 
 from __future__ import annotations
@@ -18,29 +18,20 @@ from quoteflow.functions.timefmt import as_naive, ntz_literal
 from quoteflow.operators.dedup import first_per_key, nulls_last
 from quoteflow.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 
-# Source keys up to this many rows are broadcast to probe the target.
-BROADCAST_KEY_ROWS = 2_000_000
-
 DEFAULT_LOOKBACK = _dt.timedelta(hours=1)
 
 
 def rows_missing_from(source: DataFrame, target: DataFrame, key: str = "event_id",
-                      source_rows: int | None = None, same_date: bool = False) -> DataFrame:
+                      same_date: bool = False) -> DataFrame:
     """Source rows whose key occurs nowhere in the target.
 
-    ``source_rows`` is a measured row count of the source; under
-    ``BROADCAST_KEY_ROWS`` the broadcast probe is used.  ``same_date=True`` also
-    matches on ``dt``, which lets a ``dt``-partitioned target prune to the source's
-    dates; it is exact only when every key always lands on one date (true for keys
-    built from symbol and poll minute).
+    ``same_date=True`` also matches on ``dt``, which lets a ``dt``-partitioned target
+    prune to the source's dates; it is exact only when every key always lands on one
+    date (true for keys built from symbol and poll minute).
     """
     on = [key, "dt"] if same_date else [key]
-    target_keys = target.select(*on)
-    if source_rows is not None and source_rows <= BROADCAST_KEY_ROWS:
-        probe = F.broadcast(source.select(*on).distinct())
-        present = target_keys.join(probe, on, "left_semi").distinct()
-        return source.join(F.broadcast(present), on, "left_anti")
-    return source.join(target_keys, on, "left_anti")
+    present = target.select(*on).join(source.select(*on), on, "left_semi")
+    return source.join(present, on, "left_anti")
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -86,8 +77,6 @@ def silver_candidates(bronze: DataFrame, now: _dt.datetime | str | None,
 
 
 def silver_inserts(bronze: DataFrame, silver: DataFrame, now: _dt.datetime | str | None,
-                   lookback: _dt.timedelta | None = DEFAULT_LOOKBACK,
-                   source_rows: int | None = None) -> DataFrame:
+                   lookback: _dt.timedelta | None = DEFAULT_LOOKBACK) -> DataFrame:
     """Rows a Silver merge inserts: candidates whose ``event_id`` Silver lacks."""
-    return rows_missing_from(silver_candidates(bronze, now, lookback), silver,
-                             source_rows=source_rows)
+    return rows_missing_from(silver_candidates(bronze, now, lookback), silver)

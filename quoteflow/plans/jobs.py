@@ -68,6 +68,12 @@ def _insert(rows: DataFrame, append, path: str, keep_rows: bool) -> tuple[int, D
     return int(seen.get.get("n", 0)), None
 
 
+def _with_existing(target: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """The keys a merge must not insert again: the target's own and those kept elsewhere."""
+    keys = target.select("event_id", "dt")
+    return keys if existing is None else keys.union(existing.select("event_id", "dt"))
+
+
 def load_bronze(spark: SparkSession, batch: DataFrame, bronze_path: str,
                 now: _dt.datetime | str, existing: DataFrame | None = None,
                 quarantine_path: str | None = None, dedupe_source: bool = True,
@@ -78,10 +84,11 @@ def load_bronze(spark: SparkSession, batch: DataFrame, bronze_path: str,
     Records that are not events are set aside with a reason (and appended to
     ``quarantine_path`` when given).  With ``dedupe_source`` the batch first keeps one
     event per key, the earliest by ``ingested_at``, partition and offset.  ``existing``
-    is Bronze's current content, by default the table at ``bronze_path``.
+    is Bronze content kept elsewhere; its keys count as present, like those at
+    ``bronze_path``, so a second run on the same path inserts nothing.
     """
     create_table_if_absent(spark, bronze_path, BRONZE_SCHEMA)
-    current = existing if existing is not None else read_bronze(spark, bronze_path)
+    current = _with_existing(read_bronze(spark, bronze_path), existing)
     judged = judge_log(batch).persist(StorageLevel.MEMORY_AND_DISK)
     counts = judged.agg(F.count("*").alias("consumed"),
                         F.count_if(F.col("reason").isNotNull()).alias("quarantined")).first()
@@ -94,8 +101,7 @@ def load_bronze(spark: SparkSession, batch: DataFrame, bronze_path: str,
     events = events_of(judged)
     source = dedup_events(events) if dedupe_source else events
     offered = counts["consumed"] - counts["quarantined"]
-    inserted, kept = _insert(rows_missing_from(bronze_rows(source, now), current,
-                                               source_rows=offered, same_date=same_date),
+    inserted, kept = _insert(rows_missing_from(bronze_rows(source, now), current, same_date=same_date),
                              append_bronze, bronze_path, keep_rows)
     judged.unpersist()
     return LoadReport(counts["consumed"], counts["quarantined"], offered, inserted, kept,
@@ -116,7 +122,7 @@ def load_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
         held = silver_quarantine(lookback_window(bronze, now, lookback)).limit(1).count()
         if held:
             raise InvalidRows("Bronze rows in the lookback lack a value Silver requires")
-    current = existing if existing is not None else read_silver(spark, silver_path)
+    current = _with_existing(read_silver(spark, silver_path), existing)
     inserted, kept = _insert(silver_inserts(bronze, current, now, lookback), append_silver,
                              silver_path, keep_rows)
     return LoadReport(inserted, 0, inserted, inserted, kept)
@@ -170,7 +176,7 @@ def replay_archive(spark: SparkSession, lines: DataFrame, bronze_path: str,
     line and ``dt`` the date of ``ingested_at``.
     """
     create_table_if_absent(spark, bronze_path, BRONZE_SCHEMA)
-    current = existing if existing is not None else read_bronze(spark, bronze_path)
+    current = _with_existing(read_bronze(spark, bronze_path), existing)
     judged = judge_text(lines.withColumnRenamed("dt", "archive_dt"), "line").persist(
         StorageLevel.MEMORY_AND_DISK)
     counts = judged.agg(F.count("*").alias("consumed"),
@@ -184,8 +190,7 @@ def replay_archive(spark: SparkSession, lines: DataFrame, bronze_path: str,
                           columns=["event_id", "symbol", "price_usd", "change_24h_pct",
                                    "source_updated_at", "ingested_at", "raw_payload"])
     offered = counts["consumed"] - counts["quarantined"]
-    inserted, kept = _insert(rows_missing_from(bronze_rows(first, now), current,
-                                               source_rows=offered),
+    inserted, kept = _insert(rows_missing_from(bronze_rows(first, now), current),
                              append_bronze, bronze_path, keep_rows)
     judged.unpersist()
     return LoadReport(counts["consumed"], counts["quarantined"], offered, inserted, kept,

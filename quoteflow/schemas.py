@@ -22,7 +22,6 @@ QUOTE_TYPE = T.StructType([
     T.StructField("last_updated_at", T.LongType()),
 ])
 
-SNAPSHOT_BODY_TYPE = T.MapType(T.StringType(), QUOTE_TYPE)
 
 EVENT_COLUMNS = ["event_id", "symbol", "price_usd", "change_24h_pct", "source_updated_at",
                  "ingested_at"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.messages import json_object
-from quoteflow.schemas import SNAPSHOT_BODY_TYPE, SNAPSHOT_SCHEMA
+from quoteflow.schemas import QUOTE_TYPE, SNAPSHOT_SCHEMA
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -39,9 +39,11 @@ def snapshot_quotes(polls: DataFrame) -> DataFrame:
     Bodies that are not one JSON object, and empty objects, give no rows.  Symbols are
     the exact map keys; absent or null quote fields are NULL; other fields are dropped.
     """
-    quotes = F.from_json(F.col("body"), SNAPSHOT_BODY_TYPE)
+    # Each quote is read on its own, so an odd one costs only its own fields.
+    entries = F.from_json(F.col("body"), "map<string,string>")
     return (polls.where(body_is_object(F.col("body")))
-            .select("poll_id", "polled_at", F.explode(quotes).alias("symbol", "q"))
+            .select("poll_id", "polled_at", F.explode(entries).alias("symbol", "quote"))
+            .withColumn("q", F.from_json("quote", QUOTE_TYPE))
             .select("poll_id", "polled_at", "symbol",
                     F.col("q.usd").alias("usd"),
                     F.col("q.usd_24h_change").alias("usd_24h_change"),
