@@ -12,33 +12,13 @@ PROJECTED_COLUMNS = ["partition", "offset", "event_id", "symbol", "price_usd", "
                      "source_updated_at", "ingested_at", "raw_payload", "dt"]
 
 
-# Parsing runs at a few MB of message text per second per core; about 256 KB of
-# compressed, columnar input (about 1 MB of text) per parse task keeps tasks short
-# but not tiny.
-PARSE_BYTES_PER_TASK = 256 * 1024
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over more tasks when the input arrives in too few partitions.
+    """Deal the rows of a batch evenly over tasks.
 
-    Parsing is CPU-bound; a scan of a few large row groups would otherwise parse in a
-    few tasks.  The task count follows the plan's size estimate (about
-    ``PARSE_BYTES_PER_TASK`` each), capped by the cores and by the configured shuffle
-    partitions (the cap alone when the size is unknown).  A wide scan, the usual case
-    on a cluster, is left as it is, so no shuffle is added there.
+    Parsing a message costs many times what moving it does, and files may hold all messages
+    in a few row groups.  Adaptive execution picks the number of tasks.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cap = min(spark.sparkContext.defaultParallelism,
-              int(spark.conf.get("spark.sql.shuffle.partitions")))
-    current = df.rdd.getNumPartitions()
-    if current >= cap:
-        return df
-    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1)))
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    wanted = cap if size >= unknown else min(cap, max(1, -(-size // PARSE_BYTES_PER_TASK)))
-    return df.repartition(wanted) if wanted > current else df
+    return df if df.isStreaming else df.hint("rebalance")
 
 
 def judge_text(df: DataFrame, text_col: str = "text",

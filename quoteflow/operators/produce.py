@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.keys import event_key, minute_bucket
-from quoteflow.functions.timefmt import iso_utc_text
+from quoteflow.functions.timefmt import iso_text_to_ntz, iso_utc_text
 from quoteflow.operators.analytics import tracked_list
 
 EVENT_FIELDS = ["event_id", "symbol", "price_usd", "change_24h_pct", "source_updated_at",
@@ -42,6 +42,8 @@ def keep_symbols(events: DataFrame, tracked_symbols: DataFrame | None = None,
 
 
 def event_messages(events: DataFrame) -> DataFrame:
-    """Log messages: the symbol as key and the six-field event as JSON with explicit nulls."""
+    """Log messages: the symbol as key, the six-field event as JSON with explicit nulls, and
+    the poll's time as ``timestamp``."""
     value = F.to_json(F.struct(*[F.col(c) for c in EVENT_FIELDS]), {"ignoreNullFields": "false"})
-    return events.select("poll_id", F.col("symbol").alias("key"), "event_id", value.alias("value"))
+    return events.select("poll_id", F.col("symbol").alias("key"), "event_id", value.alias("value"),
+                         iso_text_to_ntz(F.col("ingested_at")).alias("timestamp"))

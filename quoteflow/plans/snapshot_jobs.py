@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.operators import produce
 from quoteflow.plans.catalog import table
+from quoteflow.plans.reads import LATEST_VIEW, publish_latest_view
 from quoteflow.session import scratch_path
 from quoteflow.sources import log as logsrc
 from quoteflow.sources import snapshots as snap
+from quoteflow.streaming.loader import ScheduledLoader
 
 
 def snapshot_explode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +58,19 @@ def produce_ticks(spark: SparkSession, data_dir: str, symbols: Sequence[str] | N
         produce.keep_symbols(events, table(spark, data_dir, "tracked_symbols"), symbols))
     target = log_path or scratch_path(spark, "log")
     logsrc.publish_to_files(messages, target)
-    return messages
+    return messages.drop("timestamp")
+
+
+def snapshots_to_latest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Landed snapshots to the latest-price view, through the log and the scheduled loader.
+
+    The view is defined over the still empty Silver table and follows the loader's appends.
+    Running the path again under the same ``root`` publishes the messages once more and adds
+    no Bronze or Silver rows.
+    """
+    root = root or scratch_path(spark, "snapshots-to-latest")
+    produce_ticks(spark, data_dir, log_path=f"{root}/log")
+    loader = ScheduledLoader(spark, root)
+    publish_latest_view(spark, f"parquet.`{loader.silver_path}`")
+    loader.run_available(logsrc.stream_log(spark, f"{root}/log"), f"{root}/_checkpoint")
+    return spark.table(LATEST_VIEW)

@@ -8,15 +8,20 @@ Kafka connector on the classpath).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quoteflow.functions.keys import slot_start
 from quoteflow.schemas import LOG_SCHEMA
+from quoteflow.sources.tables import path_exists
+
+#: Partitions of a log that this library writes to files.
+LOG_PARTITIONS = 4
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The whole file-backed log as a batch DataFrame."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    return spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
 def _stream_glob(path: str) -> str:
@@ -28,7 +33,8 @@ def _stream_glob(path: str) -> str:
 def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                ) -> DataFrame:
     """The file-backed log as a stream with the fixed record schema."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    # A streamed log has a folder per micro-batch; these are no columns of the records.
+    reader = spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_stream_glob(path))
@@ -48,11 +54,42 @@ def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         "key", "value")
 
 
+def log_records(messages: DataFrame, ends: dict[int, int] | None = None,
+                partitions: int = LOG_PARTITIONS) -> DataFrame:
+    """Messages (``poll_id, timestamp, key, value``) with their ``partition`` and ``offset``.
+
+    A key always goes to one partition.  Offsets continue from ``ends`` without gaps, in
+    order of timestamp, poll and key, so a retry gives every message the same place.
+    Messages are numbered within their minute, after the counts of the minutes before.
+    """
+    ends = ends or {}
+    placed = messages.withColumns({
+        "key": F.col("key").cast("binary"), "value": F.col("value").cast("binary"),
+        "partition": F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"),
+        "minute": slot_start(F.col("timestamp"), 1)})
+    earlier = (Window.partitionBy("partition").orderBy("minute")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = placed.groupBy("partition", "minute").count().select(
+        "partition", "minute", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    number = F.row_number().over(
+        Window.partitionBy("partition", "minute").orderBy("timestamp", "poll_id", "key")) - 1
+    first = F.get(F.array(*(F.lit(ends.get(p, 0)) for p in range(partitions))), F.col("partition"))
+    return (placed.withColumn("number", number).join(before, ["partition", "minute"])
+            .withColumn("offset", (first + F.col("before") + F.col("number")).cast("long"))
+            .drop("minute", "before", "number"))
+
+
+def ends_by_partition(log: DataFrame) -> dict[int, int]:
+    """Where each log partition ends; one entry per partition."""
+    return {row["partition"]: row["end_offset"] for row in end_offsets(log).collect()}
+
+
 def publish_to_files(messages: DataFrame, path: str) -> None:
-    """Append keyed messages to a file-backed log (``key`` and ``value`` as UTF-8 bytes)."""
-    (messages.select(F.col("key").cast("binary").alias("key"),
-                     F.col("value").cast("binary").alias("value"))
-     .write.mode("append").parquet(path))
+    """Append keyed messages to a file-backed log, after the records it holds."""
+    spark = messages.sparkSession
+    ends = ends_by_partition(read_log(spark, path)) if path_exists(spark, path) else {}
+    records = log_records(messages, ends).select(*LOG_SCHEMA.fieldNames())
+    records.write.mode("append").parquet(path)
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

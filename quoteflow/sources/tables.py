@@ -40,13 +40,14 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, SILVER_SCHEMA)
 
 
-def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
-                           partition_by: tuple[str, ...] = ("dt",)) -> None:
-    """Create an empty partitioned table folder with the schema, unless one exists."""
-    if path_exists(spark, path):
-        return
-    (spark.createDataFrame([], schema).write.mode("append")
-     .partitionBy(*partition_by).parquet(path))
+def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Create an empty table folder partitioned by ``dt``, unless one exists.
+
+    A file without rows, under an early date, gives the schema to readers that infer it,
+    such as a view defined before the first load.
+    """
+    if not path_exists(spark, path):
+        spark.createDataFrame([], schema).drop("dt").write.parquet(f"{path}/dt=1970-01-01")
 
 
 def _observed(df: DataFrame, observation: Observation | None) -> DataFrame:

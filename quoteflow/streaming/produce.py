@@ -12,9 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteflow.operators import produce
 from quoteflow.sources import snapshots as snap
+from quoteflow.sources.log import ends_by_partition, log_records, publish_to_kafka
+from quoteflow.sources.tables import path_exists
 from quoteflow.streaming.state import append_changes
 
 MESSAGE_COLUMNS = ["poll_id", "key", "event_id", "value"]
@@ -41,9 +44,12 @@ class SnapshotPublisher:
 
     def handle(self, polls: DataFrame, batch_id: int) -> None:
         messages = messages_of(polls, self.tracked_symbols, self.symbols)
-        append_changes(messages, self.log_path, batch_id)
+        ends = {}
+        if path_exists(self.spark, self.log_path):
+            earlier = self.spark.read.schema("partition int, offset long, batch_id long").parquet(self.log_path)
+            ends = ends_by_partition(earlier.where(F.col("batch_id") < batch_id))
+        append_changes(log_records(messages, ends), self.log_path, batch_id)
         if self.kafka_servers and self.topic:
-            from quoteflow.sources.log import publish_to_kafka
             written = self.spark.read.parquet(self.log_path).where(f"batch_id = {int(batch_id)}")
             publish_to_kafka(written, self.kafka_servers, self.topic)
 
@@ -55,4 +61,6 @@ class SnapshotPublisher:
 
     def published(self) -> DataFrame:
         """Distinct messages published so far."""
-        return self.spark.read.parquet(self.log_path).select(*MESSAGE_COLUMNS).distinct()
+        log = self.spark.read.schema("poll_id long, key binary, event_id string, value binary").parquet(self.log_path)
+        texts = {name: F.col(name).cast("string") for name in ("key", "value")}
+        return log.withColumns(texts).select(*MESSAGE_COLUMNS).distinct()
