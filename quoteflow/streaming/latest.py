@@ -62,27 +62,27 @@ class LatestPrices:
         if changed is None:
             # No key changed its winner (the batch held no events): carry the table on.
             if previous is not None:
-                append_changes(previous.coalesce(1), self.latest_path, batch_id)
+                append_changes(previous, self.latest_path, batch_id)
             return
         if previous is None:
             current = latest_of(changed)
         else:
-            moved_rows = (previous.join(changed.select("event_id"), "event_id", "left_semi")
-                          .select("symbol").distinct().collect())
-            # Symbols whose current latest key changed winner: at most one per symbol.
-            moved_symbols = [r.symbol for r in moved_rows]
-            kept = previous.where(~F.col("symbol").isin(moved_symbols)) if moved_symbols else previous
-            advanced = latest_of(kept.select("event_id", *WINNER_COLUMNS)
-                                 .unionByName(changed.select("event_id", *WINNER_COLUMNS)))
-            current = advanced
-            if moved_symbols:
-                advanced = advanced.where(~F.col("symbol").isin(moved_symbols))
+            # Symbols whose latest key has another winner now.  Redelivered messages touch keys too,
+            # but leave their winners as they were.
+            same = F.struct(*(f"old.{c}" for c in WINNER_COLUMNS)).eqNullSafe(
+                F.struct(*(f"new.{c}" for c in WINNER_COLUMNS)))
+            moved = (previous.alias("old").join(changed.alias("new"), "event_id").where(~same)
+                     .select("old.symbol").distinct())
+            kept = previous.join(moved, "symbol", "left_anti")
+            current = latest_of(kept.select("event_id", *WINNER_COLUMNS)
+                                .unionByName(changed.select("event_id", *WINNER_COLUMNS)))
+            if not moved.isEmpty():
                 # Compacted over every key: a key's winner may have moved to another symbol.
                 history = compact(read_changes(spark, self.winners_path, batch_id),
                                   ["event_id"], WINNER_COLUMNS)
-                current = advanced.unionByName(
-                    latest_of(history.where(F.col("symbol").isin(moved_symbols))))
-        append_changes(current.coalesce(1), self.latest_path, batch_id)
+                current = current.join(moved, "symbol", "left_anti").unionByName(
+                    latest_of(history.join(moved, "symbol", "left_semi")))
+        append_changes(current, self.latest_path, batch_id)
 
     def run(self, log_stream: DataFrame) -> DataFrame:
         use_disk_backed_state(self.spark)
