@@ -23,9 +23,12 @@ LOAD_CLOCK = "2026-03-30 00:00:00"
 DEFAULT_GROUP = "tick-loader"
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log record that cannot become a price event, with the reason."""
-    return quarantine_log(table(spark, data_dir, "tick_log"))
+def quarantine_messages(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Store every log record that cannot become a price event, with the reason, in a new folder."""
+    rows = quarantine_log(table(spark, data_dir, "tick_log"))
+    path = quarantine_path or scratch_path(spark, "quarantine")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def bronze_project(spark: SparkSession, data_dir: str) -> DataFrame:
