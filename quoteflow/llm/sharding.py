@@ -1,16 +1,15 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
 Documents with the same link value, such as copies of one text, are linked.  They start on
-shards picked by hash.  In each round every community of linked documents moves to the shard
-where most of it lies, as far as that shard has room; who moves is picked by hash.  A
-community larger than a part of a shard is first divided, so no shard is filled by one.
-At last every shard gets its exact number of documents: surplus ones, unlinked first, move
-to the shards with places left.
+shards picked by hash.  Large communities of linked documents are placed first, from the
+largest on, each on one shard; only one that fits on no shard is divided, over as few as can
+be.  In each round every other community moves to the shard where most of it lies, as far as
+that shard has room; who moves is picked by hash.  At last every shard gets its exact number
+of documents: surplus ones, unlinked first, move to the shards with places left.
 
-Rounds work on counts per community and shard, so a value that a third of all documents
-share is a few rows.  Everything runs on DataFrame operations.
+Rounds work on counts per community and shard.  Everything runs on DataFrame operations.
 
-Defined cases: a missing text links with empty ones; rows that repeat a ``doc_id`` are
+Defined cases: a missing text links with empty ones; a missing link value links nothing; rows that repeat a ``doc_id`` are
 placed each; with fewer documents than shards some shards stay empty.
 """
 
@@ -20,14 +19,14 @@ from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 from quoteflow.llm.common import staged
 
 SHARDS = 8
 ROUNDS = 3
-#: A community may fill at most one part in this many of a shard.
-PARTS = 4
-#: Groups of communities in a shard; where a shard overflows, one of them is cut.
+#: Groups of communities in a shard; where a shard overflows, one of them is cut.  Communities
+#: larger than such a group are placed one by one.
 BUCKETS = 256
 #: Documents per task when places are numbered.
 TASK_ROWS = 50_000
@@ -38,12 +37,32 @@ def _draw(*columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
 
 
-def propagated(communities: DataFrame, room: float, shards: int, rounds: int) -> DataFrame:
-    """``link, part, shard`` after moving communities (``link, part, shard, n``) together."""
+def fitted(sizes: list[int], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """``(group, begin, end, shard)`` for groups of these sizes, largest first; ``room`` is used up.
+
+    A group goes where it leaves the least room.  One that fits nowhere fills the emptiest
+    shards until the rest fits.
+    """
+    pieces = []
+    for group in sorted(range(len(sizes)), key=lambda g: -sizes[g]):
+        begin = 0
+        while begin < sizes[group]:
+            left = sizes[group] - begin
+            fits = [s for s, free in enumerate(room) if free >= left]
+            shard = min(fits, key=lambda s: room[s]) if fits else max(range(len(room)), key=lambda s: room[s])
+            end = begin + min(left, room[shard])
+            pieces.append((group, begin, end, shard))
+            room[shard] -= end - begin
+            begin = end
+    return pieces
+
+
+def propagated(communities: DataFrame, room: list[int], shards: int, rounds: int) -> DataFrame:
+    """``link, shard`` after moving communities (``link, shard, n``) together."""
     state = communities
     for step in range(rounds):
-        by_shard = Window.partitionBy("link", "part")
-        home = F.max(F.struct("n", F.xxhash64("link", "part", "shard").alias("tie"), "shard")).over(by_shard)["shard"]
+        by_shard = Window.partitionBy("link")
+        home = F.max(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")).over(by_shard)["shard"]
         wishes = staged(state.withColumn("home", home), "shard-wishes")
         flows = wishes.groupBy("shard", "home").agg(F.sum("n").alias("n")).collect()  # shards * shards rows at most
         coming, staying = Counter(), Counter()
@@ -52,13 +71,13 @@ def propagated(communities: DataFrame, room: float, shards: int, rounds: int) ->
         if not coming:
             break
         # The share of each shard's newcomers that its quota admits beside those who stay.
-        admitted = F.array(*(F.lit(min(1.0, max(0.0, room - staying[s]) / max(1, coming[s]))) for s in range(shards)))
-        goes = _draw("link", "part", F.lit(step)) < F.get(admitted, F.col("home"))
+        admitted = F.array(*(F.lit(min(1.0, max(0.0, room[s] - staying[s]) / max(1, coming[s]))) for s in range(shards)))
+        goes = _draw("link", F.lit(step)) < F.get(admitted, F.col("home"))
         state = wishes.withColumn("shard", F.when(goes, F.col("home")).otherwise(F.col("shard"))).groupBy(
-            "link", "part", "shard").agg(F.sum("n").alias("n"))
-    last = Window.partitionBy("link", "part")
+            "link", "shard").agg(F.sum("n").alias("n"))
+    last = Window.partitionBy("link")
     most = F.max(F.struct("n", "shard")).over(last)["shard"]
-    return state.select("link", "part", most.alias("shard")).distinct()
+    return state.select("link", most.alias("shard")).distinct()
 
 
 def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
@@ -68,43 +87,56 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS, rounds:
     """
     placed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), docs["doc_id"].alias("id"),
                          link.alias("link"))
-    rows = staged(placed.withColumn("start", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")), "shard-rows")
+    rows = staged(placed.withColumn("start", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn(
+        "bucket", F.pmod(F.xxhash64("id", F.lit("bucket")), F.lit(BUCKETS)).cast("int")), "shard-rows")
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
+    slices = 1 + total // (BUCKETS * TASK_ROWS)
+    rows = rows.withColumn("slice", F.pmod(F.xxhash64("id", F.lit("slice")), F.lit(slices)).cast("int"))
 
-    # Values that fill more than a part of a shard are few: at most shards * PARTS of them.
-    linked = rows.groupBy("link").count().where("count > 1")
-    most = max(1, total // (shards * PARTS))
-    large = F.broadcast(linked.where(F.col("count") > most).select(
-        "link", F.ceil(F.col("count") / most).cast("int").alias("parts")))
-    part = F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts"))).cast("int")
-    dealt = rows.join(large, "link", "left").withColumn("part", part).drop("parts")
-    counts = dealt.groupBy("link", "part", "start").agg(F.count("*").alias("n"))
-    sizes = Window.partitionBy("link", "part")
-    communities = counts.withColumn("size", F.sum("n").over(sizes)).where("size > 1").select(
-        "link", "part", F.col("start").alias("shard"), "n")
-    homes = staged(propagated(communities, total / shards, shards, rounds), "shard-homes")
-
+    # Values with more documents than a bucket holds are few: below shards * BUCKETS.
+    most = max(1, total // (shards * BUCKETS))
+    large = rows.where("link is not null").groupBy("link").agg(F.count("*").alias("n")).where(
+        F.col("n") > most).orderBy("link").collect()
+    room = list(quota)
+    pieces = docs.sparkSession.createDataFrame(
+        [(large[group]["link"], begin, end, shard) for group, begin, end, shard in fitted([r["n"] for r in large], room)],
+        StructType([rows.schema["link"], *_parse_datatype_string("begin long, end long, shard int").fields]))
+    groups = F.broadcast(pieces.select("link").distinct())
+    settled = _numbered(rows.join(groups, "link", "left_semi"), ["link"], ["bucket", "slice"]).join(
+        F.broadcast(pieces), "link").where("number >= begin and number < end")
+
+    others = rows.join(groups, "link", "left_anti")
+    counts = others.where("link is not null").groupBy("link", F.col("start").alias("shard")).agg(F.count("*").alias("n"))
+    communities = counts.withColumn("size", F.sum("n").over(Window.partitionBy("link"))).where("size > 1").drop("size")
+    homes = staged(propagated(communities, room, shards, rounds), "shard-homes")
     alone = F.col("shard").isNull()
-    order = F.when(alone, F.xxhash64("id")).otherwise(F.xxhash64("link", "part"))
-    return _settled(staged(dealt.join(homes, ["link", "part"], "left").select(
-        "document", "id", F.coalesce("shard", "start").alias("shard"), alone.alias("alone"),
-        F.pmod(order, F.lit(BUCKETS)).cast("int").alias("bucket")), "shard-choices"), quota)
+    together = F.pmod(F.xxhash64("link"), F.lit(BUCKETS)).cast("int")
+    moved = others.join(homes, "link", "left").select(
+        "document", "id", F.coalesce("shard", "start").alias("shard"), F.when(alone, 2).otherwise(1).alias("rank"),
+        F.when(alone, F.col("bucket")).otherwise(together).alias("bucket"), "slice")
+    return _settled(staged(settled.select("document", "id", "shard", F.lit(0).alias("rank"), "bucket", "slice").union(moved),
+                           "shard-choices"), quota)
+
+
+def _numbered(rows: DataFrame, group: list[str], parts: list[str]) -> DataFrame:
+    """``rows`` with their ``number`` in the group, from 0, by parts small enough for one task each."""
+    key = [*group, *parts]
+    before = Window.partitionBy(*group).orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*key).agg(F.count("*").alias("n")).select(
+        *key, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    in_part = F.row_number().over(Window.partitionBy(*key).orderBy("id")) - 1
+    return rows.withColumn("in_part", in_part).join(offsets, key).withColumn(
+        "number", F.col("offset") + F.col("in_part")).drop("offset", "in_part")
 
 
 def _settled(rows: DataFrame, quota: list[int]) -> DataFrame:
     """Number the documents of each shard, and move those beyond its quota to free places.
 
-    Communities lie in buckets, so those that must move do so together, but for one bucket.
-    Buckets are divided further by document, since one community may fill a bucket.
+    Those of the highest ``rank`` move first.  Communities lie in buckets, so those that must
+    move do so together, but for one bucket.
     """
-    slices = 1 + sum(quota) // (len(quota) * PARTS * TASK_ROWS)
-    rows = rows.withColumn("slice", F.pmod(F.xxhash64("id", F.lit("slice")), F.lit(slices)).cast("int"))
-    key = ["shard", "alone", "bucket", "slice"]
-    counts = rows.groupBy(*key).agg(F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("alone", "bucket", "slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*key, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    loads = {row["shard"]: row["n"] for row in counts.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+    loads = {row["shard"]: row["n"] for row in rows.groupBy("shard").agg(F.count("*").alias("n")).collect()}
 
     # Surplus documents are numbered across shards, and so are free places; equal numbers meet.
     surplus, free, first, places = 0, 0, [], []
@@ -115,9 +147,7 @@ def _settled(rows: DataFrame, quota: list[int]) -> DataFrame:
         if load < most:
             places.append((free, shard, load))
             free += most - load
-    within = Window.partitionBy(*key).orderBy("id")
-    numbered = rows.withColumn("in_bucket", F.row_number().over(within) - 1).join(offsets, key).withColumn(
-        "slot", F.col("offset") + F.col("in_bucket"))
+    numbered = _numbered(rows, ["shard"], ["rank", "bucket", "slice"]).withColumnRenamed("number", "slot")
     over = F.col("slot") - F.get(F.array(*map(F.lit, quota)), F.col("shard"))
     number = F.get(F.array(*map(F.lit, first)), F.col("shard")) + over
     shard, slot = F.col("shard"), F.col("slot")
