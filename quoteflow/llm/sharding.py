@@ -4,8 +4,9 @@ Documents with the same link value, such as copies of one text, are linked.  The
 shards picked by hash.  Large communities of linked documents are placed first, from the
 largest on, each on one shard; only one that fits on no shard is divided, over as few as can
 be.  In each round every other community moves to the shard where most of it lies, as far as
-that shard has room; who moves is picked by hash.  At last every shard gets its exact number
-of documents: surplus ones, unlinked first, move to the shards with places left.
+that shard has room; those refused ask for their next best one in the following round.  At
+last every shard gets its exact number of documents: surplus ones, unlinked first, move to
+the shards with places left.
 
 Rounds work on counts per community and shard.  Everything runs on DataFrame operations.
 
@@ -15,8 +16,6 @@ placed each; with fewer documents than shards some shards stay empty.
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -32,11 +31,6 @@ BUCKETS = 256
 TASK_ROWS = 50_000
 
 
-def _draw(*columns: str | Column) -> Column:
-    """A number from 0 to 1 that depends on the columns alone."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
-
-
 def fitted(sizes: list[int], room: list[int]) -> list[tuple[int, int, int, int]]:
     """``(group, begin, end, shard)`` for groups of these sizes, largest first; ``room`` is used up.
 
@@ -58,26 +52,43 @@ def fitted(sizes: list[int], room: list[int]) -> list[tuple[int, int, int, int]]
 
 
 def propagated(communities: DataFrame, room: list[int], shards: int, rounds: int) -> DataFrame:
-    """``link, shard`` after moving communities (``link, shard, n``) together."""
-    state = communities
-    for step in range(rounds):
-        by_shard = Window.partitionBy("link")
-        home = F.max(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")).over(by_shard)["shard"]
-        wishes = staged(state.withColumn("home", home), "shard-wishes")
-        flows = wishes.groupBy("shard", "home").agg(F.sum("n").alias("n")).collect()  # shards * shards rows at most
-        coming, staying = Counter(), Counter()
-        for shard, to, n in flows:
-            (staying if shard == to else coming)[to] += n
-        if not coming:
+    """``link, shard`` after moving communities (``link, shard, n``) together.
+
+    Each asks for the shard where most of it lies.  Those that find no room there ask for
+    their next best shard with room in the following round.  Any left after the last round
+    go where most room is.  ``room`` is used up.
+    """
+    lies = communities.groupBy("link").agg(
+        F.map_from_entries(F.collect_list(F.struct("shard", "n"))).alias("lies"), F.sum("n").alias("n"))
+    choices = F.sort_array(F.transform(F.array(*map(F.lit, range(shards))), lambda s: F.struct(
+        F.coalesce(F.try_element_at("lies", s), F.lit(0)).alias("n"), F.xxhash64("link", s).alias("tie"),
+        s.alias("shard"))), asc=False)["shard"]
+    bucket = F.pmod(F.xxhash64("link", F.lit("round")), F.lit(BUCKETS)).cast("int")
+    state = staged(lies.select("link", "n", choices.alias("choices"), bucket.alias("bucket"),
+                               F.lit(None).cast("int").alias("shard")), "shard-wishes")
+    for _ in range(rounds):
+        has_room = [s for s, free in enumerate(room) if free > 0]
+        asked = state.withColumn("choices", F.filter("choices", lambda s: s.isin(has_room))).withColumn(
+            "wish", F.when(F.col("shard").isNull(), F.get("choices", F.lit(0))))
+        # At most shards * BUCKETS rows; a bucket of communities is admitted whole or not at all.
+        wishes = asked.where("wish is not null").groupBy("wish", "bucket").agg(F.sum("n").alias("n")).collect()
+        admitted = []
+        for wish, part, n in sorted(wishes, key=lambda row: (-row["n"], row["wish"], row["bucket"])):
+            if n <= room[wish]:
+                room[wish] -= n
+                admitted.append(wish * BUCKETS + part)
+        goes = (F.col("wish") * BUCKETS + F.col("bucket")).isin(admitted)
+        state = staged(asked.select("link", "n", F.array_remove("choices", F.coalesce("wish", F.lit(-1))).alias("choices"),
+                                    "bucket", F.when(goes, F.col("wish")).otherwise(F.col("shard")).alias("shard")),
+                       "shard-wishes")
+        if len(admitted) == len(wishes):
             break
-        # The share of each shard's newcomers that its quota admits beside those who stay.
-        admitted = F.array(*(F.lit(min(1.0, max(0.0, room[s] - staying[s]) / max(1, coming[s]))) for s in range(shards)))
-        goes = _draw("link", F.lit(step)) < F.get(admitted, F.col("home"))
-        state = wishes.withColumn("shard", F.when(goes, F.col("home")).otherwise(F.col("shard"))).groupBy(
-            "link", "shard").agg(F.sum("n").alias("n"))
-    last = Window.partitionBy("link")
-    most = F.max(F.struct("n", "shard")).over(last)["shard"]
-    return state.select("link", most.alias("shard")).distinct()
+    rest = state.where("shard is null").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
+    last = [0] * BUCKETS
+    for part, n in sorted(rest, key=lambda row: (-row["n"], row["bucket"])):
+        last[part] = max(range(shards), key=lambda s: room[s])
+        room[last[part]] -= n
+    return state.select("link", F.coalesce("shard", F.get(F.array(*map(F.lit, last)), F.col("bucket"))).alias("shard"))
 
 
 def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
