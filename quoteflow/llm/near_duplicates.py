@@ -87,10 +87,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest ``doc_id``.
+    """``docs`` with exactly one row of each group, one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay, since no group can name them.
+    Rows are told apart by a number of their own, so a ``doc_id`` may repeat or be missing;
+    a row without one stays only if its group has no other.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    numbered = staged(docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"),
+                                  F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    doc_id = F.col("document.doc_id")
+    key = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row")
+    groups = near_duplicate_groups(numbered.select(key.alias("doc_id"), "document.text"), shingle_words, max_bits)
+    extra = groups.where(F.col("doc_id.row") != F.col("component_id.row")).select("doc_id.row")
+    return numbered.join(extra, "row", "left_anti").select("document.*")
