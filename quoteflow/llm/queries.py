@@ -11,9 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm import (decontamination, licenses, near_duplicates, packing, personal_data, quality_model,
-                           quality_rules, secrets, sharding, toxicity)
-from quoteflow.llm.common import documents
+from quoteflow.llm import (decontamination, fill_in_middle, licenses, manifest, mixing, near_duplicates, packing,
+                           personal_data, quality_model, quality_rules, secrets, sharding, toxicity)
+from quoteflow.llm.common import WORD_BREAKS, documents
 from quoteflow.llm.labelled import fold_of
 
 
@@ -101,3 +101,35 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and group of every document, from three-word shingles and three bits."""
     groups = near_duplicates.near_duplicate_groups(documents(spark, sf_dir), shingle_words=3, max_bits=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def middle_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill-in-the-middle sample of every document, as digests of the sample and of the text rebuilt from it."""
+    made = fill_in_middle.samples(documents(spark, sf_dir))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("text", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes of every document."""
+    words = F.regexp_count("text", F.lit(f"[^{WORD_BREAKS}]+"))
+    return mixing.mixed(documents(spark, sf_dir), words).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, one tree per language, and whether each row still verifies.
+
+    To show what a proof detects, ``n_chars`` is taken as one more in a seventh of the rows.
+    """
+    docs = documents(spark, sf_dir)
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    found = F.when(altered, manifest.row_digest(*columns[:3], F.col("n_chars") + 1, "text"))
+    rows = manifest.manifest(docs, manifest.row_digest(*columns), "lang", "doc_id",
+                             carry=F.struct("doc_id", found.alias("found")))
+    folded = manifest.folded(F.coalesce("row.found", "leaf"), F.col("proof"))
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return rows.select("row.doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                       folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
