@@ -12,15 +12,6 @@ PROJECTED_COLUMNS = ["partition", "offset", "event_id", "symbol", "price_usd", "
                      "source_updated_at", "ingested_at", "raw_payload", "dt"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a batch evenly over tasks.
-
-    Parsing a message costs many times what moving it does, and files may hold all messages
-    in a few row groups.  Adaptive execution picks the number of tasks.
-    """
-    return df if df.isStreaming else df.hint("rebalance")
-
-
 def judge_text(df: DataFrame, text_col: str = "text",
                extra_numbers: tuple[str, ...] = ()) -> DataFrame:
     """Add ``reason`` (NULL for an event) and the typed event fields judged from a text column.
@@ -29,7 +20,7 @@ def judge_text(df: DataFrame, text_col: str = "text",
     absent, null or not a number).  The text is parsed once in its own projection,
     and the field types once in the next, so the judging step only reads them.
     """
-    parsed = spread(df).withColumn("_doc", json_object(F.col(text_col)))
+    parsed = df.withColumn("_doc", json_object(F.col(text_col)))
     kinds = parsed.withColumn("_kinds", event_kinds(F.col("_doc")))
     # The judged fields come out of a generator: a filter on them (say on ``reason``)
     # then stays above it, instead of being pushed down with the parse inlined into

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.schemas import (BRONZE_SCHEMA, COMMIT_SCHEMA, LOG_SCHEMA, SILVER_SCHEMA,
                                SNAPSHOT_SCHEMA)
+from quoteflow.sources.tables import dealt
 
 TABLE_SCHEMAS = {
     "tick_log": LOG_SCHEMA,
@@ -27,3 +28,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def messages(spark: SparkSession, data_dir: str, name: str = "tick_log") -> DataFrame:
+    """A table whose texts are about to be parsed, dealt over the cores if it is stored in few parts."""
+    return dealt(table(spark, data_dir, name))

@@ -1,34 +1,34 @@
 """Load, repair, archive and replay jobs over Parquet tables.
 
 Every job keeps values in columns (nothing is pasted into SQL text) and reads its
-clock from a ``now`` parameter.  Inserts are appended straight from the anti-join
-that finds them and counted on the way by an observation: files of a running write
-become visible only when it commits, so a task re-run after a lost executor sees
-the same target.  With ``keep_rows=True`` the inserted rows are first written as a
-staging Parquet table under the session's shared checkpoint folder and appended
-from there, because after the append the anti-join would find nothing; the report
-then carries them.
+clock from a ``now`` parameter.  Inserts go straight from the anti-join that finds
+them into new files, which a new version of the table then makes visible at once, so a
+task re-run after a lost executor sees the same target and readers see whole loads.
+The report reads the inserted rows from those files.  Loads may overlap: see
+:mod:`quoteflow.sources.versions`.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.operators.decode import events_of, judge_log, judge_text, quarantine_of
 from quoteflow.operators.dedup import dedup_bronze, dedup_events, dedup_silver, first_per_key
 from quoteflow.operators.merge import (DEFAULT_LOOKBACK, bronze_rows, lookback_window,
-                                       rows_missing_from, silver_inserts)
+                                       rows_missing_from, silver_candidates)
 from quoteflow.operators.quality import silver_quarantine
-from quoteflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from quoteflow.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from quoteflow.session import scratch_path
 from quoteflow.sources.archive import archive_lines, write_archive
-from quoteflow.sources.tables import (append_bronze, append_silver, create_table_if_absent,
-                                      read_bronze, read_silver, write_new_table)
+from quoteflow.sources.tables import (BRONZE_ORDER, SILVER_ORDER, bronze_table, create_table_if_absent,
+                                      silver_table)
+from quoteflow.sources.versions import Version, VersionedTable
 
 
 class InvalidRows(ValueError):
@@ -38,7 +38,7 @@ class InvalidRows(ValueError):
 
 @dataclass
 class LoadReport:
-    """Counts of one load and the rows it inserted (checkpointed, safe to reuse)."""
+    """Counts of one load, and the rows it inserted, read from their files."""
     consumed: int
     quarantined: int
     offered: int
@@ -55,40 +55,33 @@ def _pin(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _insert(rows: DataFrame, append, path: str, keep_rows: bool) -> tuple[int, DataFrame | None]:
-    """Append rows with ``append(df, path)``; returns the count and, if kept, the rows."""
-    if keep_rows:
-        staged = _pin(rows)
-        n = staged.count()
-        if n:
-            append(staged, path)
-        return n, staged
-    seen = Observation("inserted")
-    append(rows, path, seen)
-    return int(seen.get.get("n", 0)), None
-
-
-def _with_existing(target: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """The keys a merge must not insert again: the target's own and those kept elsewhere."""
-    keys = target.select("event_id", "dt")
-    return keys if existing is None else keys.union(existing.select("event_id", "dt"))
+def _insert(table: VersionedTable, rows: DataFrame, order: tuple[str, ...], existing: DataFrame | None,
+            same_date: bool = False, base: Version | None = None) -> tuple[int, DataFrame]:
+    """Add the rows whose key neither the table nor ``existing`` has; returns their number and them."""
+    base = base or table.create()
+    stored = table.read(base).select("event_id", "dt")
+    if existing is not None:
+        stored = stored.union(existing.select("event_id", "dt"))
+    added = table.insert(rows, partial(rows_missing_from, same_date=same_date), order, base, stored)
+    return added.count(), added
 
 
 def load_bronze(spark: SparkSession, batch: DataFrame, bronze_path: str,
                 now: _dt.datetime | str, existing: DataFrame | None = None,
                 quarantine_path: str | None = None, dedupe_source: bool = True,
                 same_date: bool = False, on_invalid: str = "quarantine",
-                keep_rows: bool = False) -> LoadReport:
+                keep_rows: bool = True, base: Version | None = None) -> LoadReport:
     """Load one drained batch of log records into Bronze, inserting only absent keys.
 
     Records that are not events are set aside with a reason (and appended to
     ``quarantine_path`` when given).  With ``dedupe_source`` the batch first keeps one
     event per key, the earliest by ``ingested_at``, partition and offset.  ``existing``
     is Bronze content kept elsewhere; its keys count as present, like those at
-    ``bronze_path``, so a second run on the same path inserts nothing.
+    ``bronze_path``, so a second run on the same path inserts nothing.  ``base`` is the version
+    of Bronze that the load has seen, by default the current one.  ``keep_rows`` puts the
+    inserted rows on the report.
     """
     create_table_if_absent(spark, bronze_path, BRONZE_SCHEMA)
-    current = _with_existing(read_bronze(spark, bronze_path), existing)
     judged = judge_log(batch).persist(StorageLevel.MEMORY_AND_DISK)
     counts = judged.agg(F.count("*").alias("consumed"),
                         F.count_if(F.col("reason").isNotNull()).alias("quarantined")).first()
@@ -101,17 +94,16 @@ def load_bronze(spark: SparkSession, batch: DataFrame, bronze_path: str,
     events = events_of(judged)
     source = dedup_events(events) if dedupe_source else events
     offered = counts["consumed"] - counts["quarantined"]
-    inserted, kept = _insert(rows_missing_from(bronze_rows(source, now), current, same_date=same_date),
-                             append_bronze, bronze_path, keep_rows)
+    inserted, kept = _insert(bronze_table(spark, bronze_path), bronze_rows(source, now), BRONZE_ORDER, existing,
+                             same_date, base)
     judged.unpersist()
-    return LoadReport(counts["consumed"], counts["quarantined"], offered, inserted, kept,
+    return LoadReport(counts["consumed"], counts["quarantined"], offered, inserted, kept if keep_rows else None,
                       quarantine)
 
 
 def load_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
                 now: _dt.datetime | str | None, lookback: _dt.timedelta | None = DEFAULT_LOOKBACK,
-                existing: DataFrame | None = None, on_invalid: str = "quarantine",
-                keep_rows: bool = False) -> LoadReport:
+                existing: DataFrame | None = None, on_invalid: str = "quarantine") -> LoadReport:
     """Merge Bronze's lookback window into Silver: priced rows, one per key, keys Silver
     lacks.  ``lookback=None`` backfills from all of Bronze.  Runs even when the last
     Bronze load was empty.  Rows lacking a value Silver requires stay in Bronze (see
@@ -122,23 +114,21 @@ def load_silver(spark: SparkSession, bronze: DataFrame, silver_path: str,
         held = silver_quarantine(lookback_window(bronze, now, lookback)).limit(1).count()
         if held:
             raise InvalidRows("Bronze rows in the lookback lack a value Silver requires")
-    current = _with_existing(read_silver(spark, silver_path), existing)
-    inserted, kept = _insert(silver_inserts(bronze, current, now, lookback), append_silver,
-                             silver_path, keep_rows)
+    inserted, kept = _insert(silver_table(spark, silver_path), silver_candidates(bronze, now, lookback), SILVER_ORDER,
+                             existing)
     return LoadReport(inserted, 0, inserted, inserted, kept)
 
 
-def repair_bronze(spark: SparkSession, bronze: DataFrame, out_path: str) -> DataFrame:
-    """Write Bronze with one row per key (the row stored first) as a new table."""
-    write_new_table(dedup_bronze(bronze).select(*BRONZE_COLUMNS), out_path)
-    return read_bronze(spark, out_path)
+def repair_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Keep one row per key in Bronze, the one stored first; readers and later loads then use these."""
+    table = bronze_table(spark, bronze_path)
+    return table.read(table.replace(dedup_bronze, BRONZE_ORDER))
 
 
-def repair_silver(spark: SparkSession, silver: DataFrame, out_path: str) -> DataFrame:
-    """Write Silver with exactly one row per key as a new table."""
-    write_new_table(dedup_silver(silver).select(*SILVER_COLUMNS), out_path,
-                    sort_by=("symbol", "ingested_at"))
-    return read_silver(spark, out_path)
+def repair_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Keep exactly one row per key in Silver."""
+    table = silver_table(spark, silver_path)
+    return table.read(table.replace(dedup_silver, SILVER_ORDER))
 
 
 REBUILT_EXTRA = ["volume_24h_usd", "market_cap_usd"]
@@ -155,10 +145,11 @@ def rebuilt_silver(bronze: DataFrame) -> DataFrame:
                          columns=SILVER_COLUMNS + REBUILT_EXTRA)
 
 
-def rebuild_silver(spark: SparkSession, bronze: DataFrame, out_path: str) -> DataFrame:
-    """Write the rebuilt Silver as a new table, partitioned by ``dt``."""
-    write_new_table(rebuilt_silver(bronze), out_path, sort_by=("symbol", "ingested_at"))
-    return spark.read.parquet(out_path).select(*SILVER_COLUMNS, *REBUILT_EXTRA)
+def rebuild_silver(spark: SparkSession, bronze: DataFrame, silver_path: str) -> DataFrame:
+    """Put the rows rebuilt from Bronze's payloads in place of Silver's, with the fields added later."""
+    rebuilt = rebuilt_silver(bronze)
+    table = VersionedTable(spark, silver_path, rebuilt.schema)
+    return table.read(table.replace(lambda _: rebuilt, SILVER_ORDER))
 
 
 def archive_batch(batch: DataFrame, archive_path: str | None, slot_minutes: int = 5) -> str:
@@ -168,7 +159,7 @@ def archive_batch(batch: DataFrame, archive_path: str | None, slot_minutes: int
 
 def replay_archive(spark: SparkSession, lines: DataFrame, bronze_path: str,
                    now: _dt.datetime | str, existing: DataFrame | None = None,
-                   quarantine_path: str | None = None, keep_rows: bool = False) -> LoadReport:
+                   quarantine_path: str | None = None) -> LoadReport:
     """Reload Bronze from archive lines ``(dt, batch, line)``, inserting absent keys only.
 
     Lines are judged like log messages.  Events keep one per key: smallest
@@ -176,7 +167,6 @@ def replay_archive(spark: SparkSession, lines: DataFrame, bronze_path: str,
     line and ``dt`` the date of ``ingested_at``.
     """
     create_table_if_absent(spark, bronze_path, BRONZE_SCHEMA)
-    current = _with_existing(read_bronze(spark, bronze_path), existing)
     judged = judge_text(lines.withColumnRenamed("dt", "archive_dt"), "line").persist(
         StorageLevel.MEMORY_AND_DISK)
     counts = judged.agg(F.count("*").alias("consumed"),
@@ -190,8 +180,7 @@ def replay_archive(spark: SparkSession, lines: DataFrame, bronze_path: str,
                           columns=["event_id", "symbol", "price_usd", "change_24h_pct",
                                    "source_updated_at", "ingested_at", "raw_payload"])
     offered = counts["consumed"] - counts["quarantined"]
-    inserted, kept = _insert(rows_missing_from(bronze_rows(first, now), current),
-                             append_bronze, bronze_path, keep_rows)
+    inserted, kept = _insert(bronze_table(spark, bronze_path), bronze_rows(first, now), BRONZE_ORDER, existing)
     judged.unpersist()
     return LoadReport(counts["consumed"], counts["quarantined"], offered, inserted, kept,
                       quarantine)

@@ -12,11 +12,11 @@ from quoteflow.operators import runs
 from quoteflow.operators.decode import project_log, quarantine_log
 from quoteflow.operators.dedup import dedup_events
 from quoteflow.plans import jobs
-from quoteflow.plans.catalog import table
+from quoteflow.plans.catalog import messages, table, table_path
 from quoteflow.session import scratch_path
 from quoteflow.sources import log as logsrc
 from quoteflow.sources.archive import read_archive
-from quoteflow.sources.tables import read_bronze
+from quoteflow.sources.tables import bronze_table, read_bronze
 
 # Load time stamped on Bronze rows unless one is given.
 LOAD_CLOCK = "2026-03-30 00:00:00"
@@ -25,7 +25,7 @@ DEFAULT_GROUP = "tick-loader"
 
 def quarantine_messages(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Store every log record that cannot become a price event, with the reason, in a new folder."""
-    rows = quarantine_log(table(spark, data_dir, "tick_log"))
+    rows = quarantine_log(messages(spark, data_dir))
     path = quarantine_path or scratch_path(spark, "quarantine")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -33,7 +33,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str, quarantine_path: str
 
 def bronze_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of the log typed into Bronze columns, with its log position."""
-    return project_log(table(spark, data_dir, "tick_log"))
+    return project_log(messages(spark, data_dir))
 
 
 DEDUP_COLUMNS = ["event_id", "symbol", "price_usd", "change_24h_pct", "source_updated_at",
@@ -42,7 +42,7 @@ DEDUP_COLUMNS = ["event_id", "symbol", "price_usd", "change_24h_pct", "source_up
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One event per key from the whole log, the earliest reading winning."""
-    return dedup_events(project_log(table(spark, data_dir, "tick_log"))).select(*DEDUP_COLUMNS)
+    return dedup_events(project_log(messages(spark, data_dir))).select(*DEDUP_COLUMNS)
 
 
 def merge_bronze(spark: SparkSession, data_dir: str, now: str | _dt.datetime = LOAD_CLOCK,
@@ -52,7 +52,7 @@ def merge_bronze(spark: SparkSession, data_dir: str, now: str | _dt.datetime = L
     Returns the inserted rows; the counts are on the job's report.
     """
     target = bronze_path or scratch_path(spark, "bronze")
-    jobs.load_bronze(spark, table(spark, data_dir, "tick_log"), target, now,
+    jobs.load_bronze(spark, messages(spark, data_dir), target, now,
                      existing=table(spark, data_dir, "bronze_raw"),
                      quarantine_path=scratch_path(spark, "quarantine"))
     return read_bronze(spark, target)
@@ -62,14 +62,14 @@ def bronze_first_load(spark: SparkSession, data_dir: str, now: str | _dt.datetim
                       bronze_path: str | None = None) -> DataFrame:
     """Build Bronze from scratch out of the whole log, one row per key."""
     target = bronze_path or scratch_path(spark, "bronze")
-    jobs.load_bronze(spark, table(spark, data_dir, "tick_log"), target, now,
+    jobs.load_bronze(spark, messages(spark, data_dir), target, now,
                      quarantine_path=scratch_path(spark, "quarantine"))
     return read_bronze(spark, target)
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumed, quarantined, offered, inserted and duplicate counts per 5-minute run."""
-    return runs.batch_counts(table(spark, data_dir, "tick_log"))
+    return runs.batch_counts(messages(spark, data_dir))
 
 
 def archive_ndjson(spark: SparkSession, data_dir: str, archive_path: str | None = None
@@ -96,9 +96,14 @@ def archive_replay(spark: SparkSession, data_dir: str, start: str | _dt.date | N
 
 
 def bronze_dedup(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Bronze with one row per key (the row stored first), written as a new table."""
-    return jobs.repair_bronze(spark, table(spark, data_dir, "bronze_raw"),
-                              out_path or scratch_path(spark, "bronze-repaired"))
+    """Bronze with one row per key (the row stored first).
+
+    The table at ``out_path`` starts from the stored Bronze; its readers and later loads then
+    see the repaired rows.
+    """
+    target = out_path or scratch_path(spark, "bronze-repaired")
+    bronze_table(spark, target).create([table_path(data_dir, "bronze_raw")])
+    return jobs.repair_bronze(spark, target)
 
 
 BRONZE_DEDUP_SQL = """

@@ -1,17 +1,20 @@
-"""Bronze and Silver tables stored as Parquet folders partitioned by ``dt``.
+"""Bronze and Silver tables stored as Parquet folders partitioned by ``dt``, in versions.
 
-Tables are insert-only: jobs append new partitions' files and never rewrite stored
-rows.  Repairs write a whole new table to a fresh location, which readers then
-switch to; the old files stay where they are.
+Loads add files and never rewrite stored ones.  Repairs publish a version with new files,
+which readers and later loads then use; the old files stay where they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteflow.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from quoteflow.sources.versions import Version, VersionedTable
+
+#: Order of rows within a date.
+BRONZE_ORDER = ("event_id",)
+SILVER_ORDER = ("symbol", "ingested_at")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -32,60 +35,53 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def dealt(stored: DataFrame) -> DataFrame:
+    """Rows stored in fewer parts than the session has cores, dealt over the cores; others as they are.
+
+    Parsing a message costs many times what moving it does, and a small log may be one part.  A
+    large log has more parts than cores and is parsed where it is read.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.hint("rebalance")
+
+
+def bronze_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, BRONZE_SCHEMA)
+
+
+def silver_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, SILVER_SCHEMA)
+
+
+def _read_current(table: VersionedTable) -> DataFrame:
+    """A table's current version; a Parquet folder or file without versions is read as it is."""
+    return table.read() if table.exists() else read_table(table.spark, table.path, table.schema)
+
+
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, BRONZE_SCHEMA)
+    return _read_current(bronze_table(spark, path))
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, SILVER_SCHEMA)
+    return _read_current(silver_table(spark, path))
 
 
 def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty table folder partitioned by ``dt``, unless one exists.
+    """Create an empty table, unless one exists.
 
     A file without rows, under an early date, gives the schema to readers that infer it,
     such as a view defined before the first load.
     """
     if not path_exists(spark, path):
-        spark.createDataFrame([], schema).drop("dt").write.parquet(f"{path}/dt=1970-01-01")
-
-
-def _observed(df: DataFrame, observation: Observation | None) -> DataFrame:
-    """Count the rows as they are written (attached last, so no sampling job sees it)."""
-    if observation is None:
-        return df
-    return df.observe(observation, F.count(F.lit(1)).alias("n"))
+        spark.createDataFrame([], schema).drop("dt").write.mode("ignore").parquet(f"{path}/dt=1970-01-01/write=none")
+        VersionedTable(spark, path, schema).publish(Version(1))
 
 
 def append_bronze(df: DataFrame, path: str, observation: Observation | None = None) -> None:
-    """Append rows to Bronze, partitioned by ``dt``.
-
-    Range partitioning on (``dt``, ``event_id``) gives each task a contiguous slice, so
-    a large load writes about one file per task rather than one per task and date, and
-    a busy date is split over several tasks.
-    """
-    out = (df.select(*BRONZE_SCHEMA.fieldNames())
-           .repartitionByRange("dt", "event_id").sortWithinPartitions("dt", "event_id"))
-    _observed(out, observation).write.mode("append").partitionBy("dt").parquet(path)
+    """Append rows to Bronze, partitioned by ``dt``, keys in order within a date."""
+    bronze_table(df.sparkSession, path).append(df, BRONZE_ORDER, observation)
 
 
 def append_silver(df: DataFrame, path: str, observation: Observation | None = None) -> None:
-    """Append rows to Silver, partitioned by ``dt`` and clustered by symbol and time.
-
-    Range partitioning samples the keys, so a hot symbol is spread over several
-    files instead of landing in one task.
-    """
-    out = (df.select(*SILVER_SCHEMA.fieldNames())
-           .repartitionByRange("dt", "symbol", "ingested_at")
-           .sortWithinPartitions("dt", "symbol", "ingested_at"))
-    _observed(out, observation).write.mode("append").partitionBy("dt").parquet(path)
-
-
-def write_new_table(df: DataFrame, path: str, sort_by: tuple[str, ...] | None = None) -> None:
-    """Write a whole table to a location that must not exist yet, partitioned by ``dt``."""
-    out = df
-    if sort_by:
-        out = out.repartitionByRange("dt", *sort_by).sortWithinPartitions("dt", *sort_by)
-    else:
-        out = out.sortWithinPartitions("dt")
-    out.write.mode("errorifexists").partitionBy("dt").parquet(path)
+    """Append rows to Silver, partitioned by ``dt`` and clustered by symbol and time."""
+    silver_table(df.sparkSession, path).append(df, SILVER_ORDER, observation)
