@@ -10,7 +10,8 @@ Only lengths take part in placement.  Pieces are dealt to packing tasks at rando
 large enough that its few unfilled sequences do not matter.
 
 Defined cases: a missing or empty text is the end token alone; repeated rows are packed each
-on their own; very long texts are tokenized and placed whole.
+on their own; very long texts are tokenized and placed whole; pieces of one length go in an
+order drawn from their ids; an empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -34,8 +35,6 @@ SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 #: Pieces per packing task: about 50 MB of memory, and unfilled sequences below 1 %.
 TASK_PIECES = 250_000
-#: Pieces below this share of a sequence are placed last, from long to short.
-SHORT = 0.4
 #: Documents whose tokens a task holds at once.
 BATCH_DOCUMENTS = 500
 
@@ -120,9 +119,9 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int
     schema = StructType([*pieces.schema.fields, *_parse_datatype_string("sequence_id long, offset long").fields])
 
     def run(key: tuple, group: pa.Table) -> pa.Table:
-        # Long pieces come in random order, which keeps gaps diverse; the short ones then fill them.
+        # From long to short: the short ones fill what gaps the long ones leave.
         lengths, mixed = group["length"].to_numpy(), group["packing_mix"].to_numpy()
-        order = np.lexsort([mixed, np.where(lengths < SHORT * capacity, -lengths, -capacity)])
+        order = np.lexsort([mixed, -lengths])
         sequences, offsets = place(lengths[order], capacity)
         placed = group.drop_columns(["packing_task", "packing_mix"]).take(order)
         placed = placed.append_column("sequence_id", pa.array(key[0].as_py() * (1 << 40) + sequences))

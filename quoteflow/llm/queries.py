@@ -31,10 +31,10 @@ def _joined(spans: Column | str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def _span_digest(found: DataFrame, base: tuple[str, ...]) -> DataFrame:
+def _span_digest(found: DataFrame, base: tuple[str, ...], *more: Column) -> DataFrame:
     own = F.filter("spans", lambda s: s["kind"].isin(*base))
     return found.select("doc_id", *map(_count, base), F.sha2(_joined(own), 256).alias("base_sha256"),
-                        _joined("spans").alias("spans"))
+                        _joined("spans").alias("spans"), *more)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,8 +78,15 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data_digest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Personal data per document: counts and spans of addresses, cards, phone and account numbers."""
-    return _span_digest(personal_data.find_personal_data(documents(spark, sf_dir)), ("email", "ip", "card", "phone"))
+    """Personal data per document: counts and spans of addresses, cards, phone and account numbers.
+
+    ``scores`` tells for each span how likely its surroundings make it, and ``n_likely`` how many
+    are likely enough to be masked.
+    """
+    scores = F.array_join(F.transform("spans", lambda s: s["score"].cast("string")), ",")
+    likely = F.size(F.filter("spans", lambda s: s["score"] >= personal_data.MASK_FROM))
+    return _span_digest(personal_data.find_personal_data(documents(spark, sf_dir)), ("email", "ip", "card", "phone"),
+                        scores.alias("scores"), likely.cast("long").alias("n_likely"))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,6 +46,16 @@ RULES = (
 KINDS = tuple(rule.kind for rule in RULES)
 
 
+def code_points(data: bytes, places: set[int]) -> dict[int, int]:
+    """The number of code points before each of these bytes of UTF-8 text, counted in one walk."""
+    counts, last, count = {}, 0, 0
+    for place in sorted(places):
+        count += len(data[last:place].decode())
+        counts[place] = count
+        last = place
+    return counts
+
+
 def secret_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``, an array of ``(kind, start, end)`` by start, then rule order."""
     # The automaton's patterns have no \\x escapes; the space is written out for it.
@@ -62,8 +72,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
                 if seen >> i & 1:
                     found += [(m.start(), i, m.end()) for m in exact[i].finditer(data)
                               if len(m[exact[i].groups]) >= rule.least]
-            shift = (lambda at: at) if len(data) == len(text) else (lambda at: len(data[:at].decode()))
-            return [{"kind": KINDS[i], "start": shift(start), "end": shift(end)} for start, i, end in sorted(found)]
+            at = code_points(data, {place for start, _, end in found for place in (start, end)})
+            return [{"kind": KINDS[i], "start": at[start], "end": at[end]} for start, i, end in sorted(found)]
 
         return lambda texts: [(spans(t),) for t in texts]
 

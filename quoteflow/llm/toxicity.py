@@ -16,9 +16,11 @@ scored alike.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from math import exp, log, log2
 
 import ahocorasick
@@ -49,7 +51,6 @@ BEGINNINGS = range(3, 13)
 LEAST_EVIDENCE = 20.0
 #: Times that an entry must be more frequent in toxic texts.
 LEAST_RATIO = 20
-MOST_ENTRIES = 5000
 
 
 def fold(text: str) -> str:
@@ -76,9 +77,13 @@ class ToxicityModel:
             found = [(end - size + 1, end, weight) for end, (size, weight) in automaton.iter(folded)]
             if not found:
                 return 0.0
-            total, covered = 0.0, [(start, end) for start, end, weight in found if not weight]
+            # An exception covers an entry if one that begins at or before it reaches its end.
+            phrases = sorted((start, end) for start, end, weight in found if not weight)
+            begins, reach = [start for start, _ in phrases], list(accumulate((end for _, end in phrases), max))
+            total = 0.0
             for start, end, weight in found:
-                if (start == 0 or not folded[start - 1].isalnum()) and not any(a <= start and end <= b for a, b in covered):
+                before = bisect_right(begins, start)
+                if (start == 0 or not folded[start - 1].isalnum()) and not (before and reach[before - 1] >= end):
                     total += weight
             return total / log2(2 + len(text.split()))
 
@@ -122,9 +127,10 @@ def learn(docs: DataFrame, labels: DataFrame, use: Column, per_class: int = LEAR
 
     counts = sample.select("text", "label").mapInArrow(_count_beginnings, "entry string, toxic long, other long")
     rates = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    # As many as the sample of labelled documents bears out.
     telling = (rates.withColumn("evidence", _evidence("toxic", "other", n_toxic, n_other))
                .where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("toxic") * n_other > LEAST_RATIO * F.col("other") * n_toxic))
-               .orderBy(F.desc("evidence"), F.desc(F.length("entry")), "entry").limit(MOST_ENTRIES).collect())
+               .orderBy(F.desc("evidence"), F.desc(F.length("entry")), "entry").collect())
     learned: dict[str, float] = {}
     for row in telling:
         entry = row["entry"]
