@@ -56,3 +56,13 @@ def test_columns_are_pruned(spark, small_dir):
     plan = _formatted(reads.price_trend(spark, small_dir))
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "raw_payload" not in schema and "source_updated_at" not in schema
+
+
+def test_messages_are_parsed_where_they_are_read(spark, scratch, small_dir):
+    table(spark, small_dir, "tick_log").repartition(8).write.parquet(f"{scratch}/tick_log.parquet")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(128 << 20))  # one part per file, as in a large log
+    try:
+        assert "Exchange" not in _formatted(log_jobs.bronze_project(spark, scratch))
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert "Exchange" in _formatted(log_jobs.bronze_project(spark, small_dir))
