@@ -2,8 +2,8 @@
 
 Patterns use a small regular subset: literals, ``\\`` escapes, ``[...]`` classes, groups,
 ``|``, and the repeats ``* + ? {m} {m,} {m,n}``.  All are compiled into one automaton by
-subset construction, then minimised, so a single pass over the bytes tells which of them
-occur, however many there are.
+subset construction, then minimised.  It reads bytes from right to left, so a single pass tells
+where matches of all patterns begin, however many there are.
 """
 
 from __future__ import annotations
@@ -83,33 +83,42 @@ class _Fragments:
 class Automaton:
     """``table[state + byte]`` is the next state; states are multiples of 256.
 
-    States from ``accepting`` on end a match; ``found[state >> 8]`` has a bit per pattern.
+    In states from ``accepting`` on a match begins; ``found[state >> 8]`` has a bit per pattern.
     """
 
     table: list[int]
     found: list[int]
     accepting: int
 
-    def scan(self, data: bytes) -> int:
-        """Bits of the patterns that occur anywhere in ``data``."""
+    def starts(self, data: bytes) -> list[tuple[int, int]]:
+        """Every place where a match can begin, from left to right, with the bits of its patterns."""
         table, found, accepting = self.table, self.found, self.accepting
-        state = seen = 0
-        for byte in data:
+        state, places = 0, []
+        for left, byte in enumerate(reversed(data), 1):
             state = table[state + byte]
             if state >= accepting:
-                seen |= found[state >> 8]
-        return seen
+                places.append((len(data) - left, found[state >> 8]))
+        places.reverse()
+        return places
 
 
 def compile_patterns(patterns: list[str]) -> Automaton:
-    """The minimal automaton that finds every pattern at any position."""
+    """The minimal automaton that finds where each pattern can match."""
     parts = _Fragments()
     root = parts.state()
-    ends = {}
-    for i, text in enumerate(patterns):
+    spans = []
+    for text in patterns:
         start = parts.state()
-        parts.moves[root].append((EMPTY, start))
-        ends[parts.pattern(text, 0, start)[0]] = 1 << i
+        spans.append((start, parts.pattern(text, 0, start)[0]))
+
+    # Bytes are read from the right, so every move is turned round: from a pattern's end to its start.
+    turned: list[list[tuple[frozenset[int] | int, int]]] = [[] for _ in parts.moves]
+    for state, moves in enumerate(parts.moves):
+        for on, target in moves:
+            turned[target].append((on, state))
+    turned[root] = [(EMPTY, end) for _, end in spans]
+    parts.moves = turned
+    ends = {start: 1 << i for i, (start, _) in enumerate(spans)}
 
     def closed(states: set[int]) -> frozenset[int]:
         todo, all_states = list(states), set(states)

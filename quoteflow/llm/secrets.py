@@ -1,8 +1,8 @@
 """Secrets in texts: credentials, access keys and tokens.
 
 All rules are compiled into one deterministic automaton that passes once over the bytes
-of a text and tells which rules occur in it.  Only those rules then fix their exact spans,
-so most texts cost one table lookup per byte, whatever the number of rules.
+of a text and tells where secrets of any rule begin.  How far each reaches is read off at its
+place, so a text costs one table lookup per byte, whatever the number of rules.
 
 Spans of one kind are leftmost, do not overlap, and count code points.
 
@@ -66,12 +66,14 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
         def spans(text: str) -> list[dict]:
             data = text.encode("utf-8", "replace")
-            seen = automaton.scan(data)
-            found = []
-            for i, rule in enumerate(RULES):
-                if seen >> i & 1:
-                    found += [(m.start(), i, m.end()) for m in exact[i].finditer(data)
-                              if len(m[exact[i].groups]) >= rule.least]
+            found, ends = [], [0] * len(RULES)
+            for place, bits in automaton.starts(data):
+                for i, rule in enumerate(RULES):
+                    if bits >> i & 1 and place >= ends[i]:
+                        match = exact[i].match(data, place)
+                        ends[i] = match.end()
+                        if len(match[exact[i].groups]) >= rule.least:
+                            found.append((place, i, match.end()))
             at = code_points(data, {place for start, _, end in found for place in (start, end)})
             return [{"kind": KINDS[i], "start": at[start], "end": at[end]} for start, i, end in sorted(found)]
 
