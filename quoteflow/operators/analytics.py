@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.functions.messages import optional_number
 from quoteflow.functions.timefmt import as_naive, micros_between, ntz_literal
 from quoteflow.operators.dedup import last_per_key
 from quoteflow.schemas import SILVER_COLUMNS
@@ -229,3 +230,16 @@ def price_change_check(silver: DataFrame, horizon: _dt.timedelta = _dt.timedelta
             .select("symbol", "event_id", "ingested_at", "price_usd", "change_24h_pct",
                     "base_ingested_at", "base_price_usd", computed.alias("computed_change_pct"),
                     (computed - F.col("change_24h_pct")).alias("change_gap")))
+
+
+def reported_volumes(payloads: DataFrame) -> DataFrame:
+    """Per symbol and date, the highest 24-hour volume and market value that parsed payloads report.
+
+    Only payloads with a volume count.
+    """
+    fields = payloads.select(
+        F.try_variant_get("payload", "$.symbol", "string").alias("symbol"), "dt",
+        *(optional_number(F.col("payload"), name).alias(name) for name in ("volume_24h_usd", "market_cap_usd")))
+    return fields.where(F.col("volume_24h_usd").isNotNull()).groupBy("symbol", "dt").agg(
+        F.count("*").alias("readings"), F.max("volume_24h_usd").alias("volume_24h_usd"),
+        F.max("market_cap_usd").alias("market_cap_usd"))

@@ -20,15 +20,20 @@ def judge_text(df: DataFrame, text_col: str = "text",
     absent, null or not a number).  The text is parsed once in its own projection,
     and the field types once in the next, so the judging step only reads them.
     """
-    parsed = df.withColumn("_doc", json_object(F.col(text_col)))
-    kinds = parsed.withColumn("_kinds", event_kinds(F.col("_doc")))
+    return judge_parsed(df.withColumn("_doc", json_object(F.col(text_col))), "_doc", extra_numbers)
+
+
+def judge_parsed(df: DataFrame, doc_col: str, extra_numbers: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`judge_text` for messages parsed earlier; ``doc_col`` holds the VARIANT and is left out."""
+    doc = F.col(doc_col)
+    kinds = df.withColumn("_kinds", event_kinds(doc))
     # The judged fields come out of a generator: a filter on them (say on ``reason``)
     # then stays above it, instead of being pushed down with the parse inlined into
     # the filter condition once per reference.
-    judged = judge_event(F.col("_doc"), F.col("_kinds"))
+    judged = judge_event(doc, F.col("_kinds"))
     for field in extra_numbers:
-        judged = judged.withField(field, optional_number(F.col("_doc"), field))
-    return kinds.select(*df.columns, F.inline(F.array(judged)))
+        judged = judged.withField(field, optional_number(doc, field))
+    return kinds.select(*(c for c in df.columns if c != doc_col), F.inline(F.array(judged)))
 
 
 def judge_log(log: DataFrame) -> DataFrame:

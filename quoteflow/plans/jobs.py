@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.operators.decode import events_of, judge_log, judge_text, quarantine_of
+from quoteflow.operators.decode import events_of, judge_log, judge_parsed, judge_text, quarantine_of
 from quoteflow.operators.dedup import dedup_bronze, dedup_events, dedup_silver, first_per_key
 from quoteflow.operators.merge import (DEFAULT_LOOKBACK, bronze_rows, lookback_window,
                                        rows_missing_from, silver_candidates)
@@ -136,9 +136,13 @@ REBUILT_EXTRA = ["volume_24h_usd", "market_cap_usd"]
 
 def rebuilt_silver(bronze: DataFrame) -> DataFrame:
     """Silver re-derived from Bronze's raw payloads alone, with fields added to events
-    later.  Payloads that are not events, or lack a price, are left out."""
-    judged = judge_text(bronze.select("raw_payload", "loaded_at"), "raw_payload",
-                        extra_numbers=tuple(REBUILT_EXTRA))
+    later.  Payloads that are not events, or lack a price, are left out.
+
+    Rows with a parsed ``payload`` (see ``upkeep.ParsedPayloads``) are not parsed again."""
+    if "payload" in bronze.columns:
+        judged = judge_parsed(bronze.select("raw_payload", "loaded_at", "payload"), "payload", tuple(REBUILT_EXTRA))
+    else:
+        judged = judge_text(bronze.select("raw_payload", "loaded_at"), "raw_payload", tuple(REBUILT_EXTRA))
     events = (judged.where(F.col("reason").isNull() & F.col("price_usd").isNotNull())
               .withColumn("dt", F.col("ingested_at").cast("date")))
     return first_per_key(events, ["event_id"], ["ingested_at", "loaded_at", "raw_payload"],

@@ -68,6 +68,42 @@ FROM c
 """
 
 
+def gate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gate at the end of every 5-minute slot of the stored history, each over the hour before it.
+
+    Shows when the producer stalled or sent bad prices, also in hours that no run has checked.
+    """
+    return quality.gate_history(table(spark, data_dir, "silver_prices"), table(spark, data_dir, "bronze_raw"))
+
+
+GATE_HISTORY_SQL = """
+WITH w AS (
+  SELECT FALSE AS held, price_usd, ingested_at FROM silver_prices WHERE ingested_at IS NOT NULL AND dt IS NOT NULL
+  UNION ALL
+  SELECT TRUE, price_usd, ingested_at FROM bronze_raw
+  WHERE price_usd IS NULL AND ingested_at IS NOT NULL AND dt IS NOT NULL
+), runs AS (
+  SELECT unnest(generate_series(time_bucket(INTERVAL 5 MINUTE, min(ingested_at)) + INTERVAL 5 MINUTE,
+                                time_bucket(INTERVAL 5 MINUTE, max(ingested_at)) + INTERVAL 5 MINUTE,
+                                INTERVAL 5 MINUTE)) AS run_at
+  FROM w
+), c AS (
+  SELECT run_at, count(*) FILTER (WHERE held) AS null_price_count,
+         count(*) FILTER (WHERE NOT held AND price_usd <= 0) AS non_positive_price_count,
+         count(held) AS total_recent_rows
+  FROM runs LEFT JOIN w ON ingested_at >= run_at - INTERVAL 1 HOUR AND ingested_at < run_at
+  GROUP BY run_at)
+SELECT *, (null_price_count = 0 AND non_positive_price_count = 0 AND total_recent_rows <> 0) AS passed,
+       CASE WHEN null_price_count = 0 AND non_positive_price_count = 0 AND total_recent_rows <> 0 THEN NULL
+            ELSE 'Data quality check FAILED: ' || concat_ws('; ',
+              CASE WHEN null_price_count > 0 THEN null_price_count || ' row(s) with NULL price_usd' END,
+              CASE WHEN non_positive_price_count > 0 THEN non_positive_price_count || ' row(s) with price_usd <= 0' END,
+              CASE WHEN total_recent_rows = 0 THEN 'no rows landed in Silver in the last hour - producer or Kafka may be stalled' END)
+       END AS message
+FROM c
+"""
+
+
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows that cannot enter Silver, with the first missing column named."""
     return quality.silver_quarantine(table(spark, data_dir, "bronze_raw"))

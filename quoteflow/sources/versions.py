@@ -154,15 +154,16 @@ class VersionedTable:
             before = set(version.parts)
         return self.read(Version(parts=tuple(parts)))
 
-    def write(self, rows: DataFrame, sort_by: Sequence[str] = (), files: int | None = None, prefix: str = "w",
+    def write(self, rows: DataFrame, sort_by: Sequence[str] | None = (), files: int | None = None, prefix: str = "w",
               observation: Observation | None = None) -> tuple[str, ...]:
         """Store rows in new files that no version names yet, in order of ``sort_by`` across the files of a folder.
 
-        Range partitioning spreads a busy date or symbol over several files.  Returns the parts,
-        folders whose names begin with ``prefix``.
+        Range partitioning spreads a busy date or symbol over several files.  With ``sort_by=None``
+        every task stores its rows as they come, without a shuffle.  Returns the parts, folders
+        whose names begin with ``prefix``.
         """
         write_id = f"{prefix}{uuid.uuid4().hex[:16]}"
-        order = [c for c in (self.by, *sort_by) if c]
+        order = [c for c in (self.by, *sort_by) if c] if sort_by is not None else []
         rows = rows.select(*self.schema.fieldNames())
         if order:
             rows = (rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)

@@ -77,6 +77,18 @@ def test_minute_sample_over_batches(spark, scratch):
     assert [r.price_usd for r in alpha] == [1.5]
 
 
+def test_late_reading_corrects_its_minute_after_a_restart(spark, scratch):
+    def drain():
+        return run_minute_sample(spark, stream_log(spark, f"{scratch}/log"), f"{scratch}/sample")
+
+    empty = spark.createDataFrame([], LOG_SCHEMA)
+    empty.write.parquet(f"{scratch}/log")
+    assert drain().count() == 0
+    for messages in (SECOND, FIRST):  # the later readings come first
+        _write(spark, f"{scratch}/log", [messages])
+        assert _rows(drain()) == _rows(minute_sample(project_log(spark.read.schema(LOG_SCHEMA).parquet(f"{scratch}/log"))))
+
+
 def test_sample_streams_match_batch(spark, small_dir):
     assert _rows(stream_jobs.stream_produce(spark, small_dir)) == _rows(
         snapshot_jobs.produce_ticks(spark, small_dir))

@@ -12,13 +12,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from quoteflow.operators.analytics import latest_prices
+from quoteflow.operators.analytics import latest_prices, reported_volumes
 from quoteflow.operators.decode import project_log
 from quoteflow.operators.merge import rows_missing_from
+from quoteflow.operators.quality import gate
 from quoteflow.plans import jobs, recovery_jobs, upkeep
 from quoteflow.schemas import COMMIT_SCHEMA, LOG_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from quoteflow.sources.archive import read_archive
-from quoteflow.sources.tables import SILVER_ORDER, bronze_table, silver_table
+from quoteflow.sources.tables import BRONZE_ORDER, SILVER_ORDER, bronze_table, silver_table
 from quoteflow.sources.versions import Version
 
 NOW = "2026-03-03 00:00:00"
@@ -81,7 +82,7 @@ def test_runs_in_one_slot_keep_all_messages(spark, lake, scratch, monkeypatch):
         return recovery_jobs.scheduled_run(spark, lake, now="2026-03-02 10:05:00", root=f"{scratch}/run").first()
 
     with monkeypatch.context() as patch:
-        patch.setattr(recovery_jobs, "gate", lambda *_: 1 / 0)  # fails after its writes, before its commit
+        patch.setattr(recovery_jobs, "kept_gate", lambda *_: 1 / 0)  # fails after its writes, before its commit
         with pytest.raises(ZeroDivisionError):
             run()
     assert run()["consumed"] == 3
@@ -139,6 +140,44 @@ def test_latest_summary_equals_a_full_scan(spark, scratch):
     assert sorted(r["price_usd"] for r in summary.publish_view().collect()) == [1.0, 1.0]
 
 
+def test_kept_gate_equals_the_gate_over_the_tables(spark, scratch):
+    bronze, silver = bronze_table(spark, f"{scratch}/bronze"), silver_table(spark, f"{scratch}/silver")
+
+    def load(minutes, price=1.0):
+        rows = _rows(spark, minutes, price=price)
+        bronze.append(rows.withColumns({name: F.lit(None).cast(bronze.schema[name].dataType) for name in
+                                        set(bronze.schema.fieldNames()) - set(rows.columns)}), BRONZE_ORDER)
+        if price is not None:
+            silver.append(rows, SILVER_ORDER)
+
+    steps = [lambda: None, lambda: load([5, 9, 9]), lambda: load([5, 30], None), lambda: load([2, 9], -1.0),  # late, repeated
+             lambda: upkeep.compact(silver), lambda: load([41]),
+             lambda: silver.replace(lambda rows: rows.where("price_usd > 0"), SILVER_ORDER)]
+    first = _rows(spark, [0]).first()["ingested_at"].replace(second=0, microsecond=0)
+    for step in steps:
+        step()
+        for seconds in (301.5, 1800):
+            now = first + dt.timedelta(hours=1, seconds=seconds)
+            kept = upkeep.kept_gate(upkeep.MinuteCounts(silver, lag=3), upkeep.MinuteCounts(bronze, lag=3), now)
+            assert kept.collect() == gate(silver.read(), bronze.read(), now).collect()
+
+
+def test_parsed_payloads_give_the_same_rebuild_from_typed_columns(spark, small_dir, scratch):
+    bronze = bronze_table(spark, f"{scratch}/bronze")
+    stored = spark.read.parquet(f"{small_dir}/bronze_raw.parquet")
+    odd = stored.limit(3).withColumn("raw_payload", F.lit('{"symbol": 5, "price_usd": "1"} x'))  # made up: not JSON
+    for rows in (stored.where("dt < DATE'2026-03-10'"), stored.where("dt >= DATE'2026-03-10'"), odd):
+        bronze.append(rows, BRONZE_ORDER)
+        payloads = upkeep.ParsedPayloads(bronze).read()
+        assert Counter(map(tuple, payloads.select("event_id", "raw_payload").collect())) == Counter(
+            map(tuple, bronze.read().select("event_id", "raw_payload").collect()))
+    got, expected = jobs.rebuilt_silver(payloads), jobs.rebuilt_silver(bronze.read())
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
+    plan = spark._jvm.PythonSQLUtils.explainString(reported_volumes(payloads)._jdf.queryExecution(), "formatted")
+    assert "parse_json" not in plan.lower() and "raw_payload" not in plan
+    assert re.search(r"ReadSchema: struct<payload:struct<0:string", plan)
+
+
 @pytest.mark.parametrize("file_size", [128 << 20, 6000])
 def test_compaction_keeps_rows_and_orders_files(spark, small_dir, scratch, file_size):
     table = silver_table(spark, f"{scratch}/silver")
