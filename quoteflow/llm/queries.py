@@ -67,12 +67,12 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Eight shards with counts at most one apart, equal texts together."""
+    """Eight shards with counts at most one apart, equal texts together and texts that share lines near each other."""
     text = F.coalesce("text", F.lit(""))
     docs = documents(spark, sf_dir).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash"))
-    return sharding.balanced_shards(docs, F.col("text_hash")).select(
+        F.xxhash64(text).alias("text_hash"), sharding.line_keys(text).alias("lines"))
+    return sharding.balanced_shards(docs, F.col("text_hash"), neighbours="lines").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 

@@ -1,17 +1,22 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents with the same link value, such as copies of one text, are linked.  They start on
+Documents with the same link value, such as copies of one text, form a community that stays
+together.  Communities that share a key, such as a passage, are neighbours.  They start on
 shards picked by hash.  Large communities of linked documents are placed first, from the
 largest on, each on one shard; only one that fits on no shard is divided, over as few as can
 be.  In each round every other community moves to the shard where most of it lies, as far as
-that shard has room; those refused ask for their next best one in the following round.  At
-last every shard gets its exact number of documents: surplus ones, unlinked first, move to
-the shards with places left.
+that shard has room; those refused ask for their next best one in the following round.  Further
+rounds then move communities towards their neighbours, within the same room, so that fewer
+links are cut.  At last every shard gets its exact number of documents: surplus ones,
+unlinked first, move to the shards with places left.
 
-Rounds work on counts per community and shard.  Everything runs on DataFrame operations.
+Rounds work on counts per community and shard, and on counts per key and shard, never on pairs of
+documents, so a key that a third of all documents hold costs no more than others.  Everything
+runs on DataFrame operations.
 
-Defined cases: a missing text links with empty ones; a missing link value links nothing; rows that repeat a ``doc_id`` are
-placed each; with fewer documents than shards some shards stay empty.
+Defined cases: a missing text links with empty ones; a missing link value links nothing and has
+no neighbours; missing keys count for nothing; rows that repeat or lack a ``doc_id`` are placed
+each; with fewer documents than shards some shards stay empty.
 """
 
 from __future__ import annotations
@@ -24,6 +29,10 @@ from quoteflow.llm.common import staged
 
 SHARDS = 8
 ROUNDS = 3
+#: Rounds that move communities towards their neighbours; every second one goes to lower shards.
+NEIGHBOUR_ROUNDS = 6
+#: Parts in which the communities that want to move from one shard to another are admitted.
+MOVE_PARTS = 64
 #: Groups of communities in a shard; where a shard overflows, one of them is cut.  Communities
 #: larger than such a group are placed one by one.
 BUCKETS = 256
@@ -52,7 +61,7 @@ def fitted(sizes: list[int], room: list[int]) -> list[tuple[int, int, int, int]]
 
 
 def propagated(communities: DataFrame, room: list[int], shards: int, rounds: int) -> DataFrame:
-    """``link, shard`` after moving communities (``link, shard, n``) together.
+    """``link, n, shard`` after moving communities (``link, shard, n``) together.
 
     Each asks for the shard where most of it lies.  Those that find no room there ask for
     their next best shard with room in the following round.  Any left after the last round
@@ -88,22 +97,90 @@ def propagated(communities: DataFrame, room: list[int], shards: int, rounds: int
     for part, n in sorted(rest, key=lambda row: (-row["n"], row["bucket"])):
         last[part] = max(range(shards), key=lambda s: room[s])
         room[last[part]] -= n
-    return state.select("link", F.coalesce("shard", F.get(F.array(*map(F.lit, last)), F.col("bucket"))).alias("shard"))
+    return state.select("link", "n", F.coalesce("shard", F.get(F.array(*map(F.lit, last)), F.col("bucket"))).alias("shard"))
 
 
-def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def line_keys(text: Column, least_chars: int = 40) -> Column:
+    """Keys of a text's lines, without those too short to tell that texts belong together."""
+    lines = F.filter(F.split(text, "\n"), lambda line: F.length(line) >= least_chars)
+    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+
+
+def shared_keys(rows: DataFrame) -> DataFrame:
+    """The link table: ``link, key`` for every key in ``rows`` (``link, keys``) that several communities hold."""
+    held = rows.where("link is not null").select("link", F.explode("keys").alias("key")).where("key is not null").distinct()
+    shared = held.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    return held.join(shared, "key", "left_semi").select("link", "key")
+
+
+def drawn_to_neighbours(homes: DataFrame, links: DataFrame, room: list[int], shards: int, rounds: int) -> DataFrame:
+    """``link, n, shard`` after moving communities towards the shards of those they share keys with.
+
+    ``homes`` has ``link, n, shard, moves``; a link that does not move may have several rows.
+    Every key pulls with the same force, split by where its other documents lie.  A community
+    asks for the shard that pulls most, and goes if there is room.  Moves go to higher shards
+    in one round and to lower ones in the next, so neighbours never just change places.
+    ``room`` is kept up to date.
+    """
+    every = range(shards)
+    fixed = homes.where("not moves")
+    state = staged(homes.where("moves").join(links, "link", "left_semi").select("link", "n", "shard"), "neighbour-shards")
+    idle = 0
+    for turn in range(rounds):
+        lying = links.join(state.withColumn("moves", F.lit(True)).unionByName(fixed), "link")
+        here = [F.when(F.col("shard") == s, F.col("n")).otherwise(0) for s in every]
+        tally = lying.groupBy("key").agg(*(F.sum(n).alias(f"on{s}") for s, n in zip(every, here)), F.sum("n").alias("total"))
+        # In millionths, as sums of whole numbers do not depend on their order.
+        pulls = lying.where("moves").join(tally, "key").groupBy("link", "n", "shard").agg(*(
+            F.sum(F.floor(1_000_000 * (F.col(f"on{s}") - n) / (F.col("total") - F.col("n")))).alias(f"pull{s}")
+            for s, n in zip(every, here)))
+        pull = F.array(*(F.col(f"pull{s}") for s in every))
+        best = F.array_max(F.array(*(F.struct(
+            F.col(f"pull{s}").alias("pull"), (F.col("shard") == s).alias("stays"), F.xxhash64("link", F.lit(s)).alias("tie"),
+            F.lit(s).alias("shard")) for s in every)))
+        onward = best["shard"] > F.col("shard") if turn % 2 == 0 else best["shard"] < F.col("shard")
+        asked = staged(pulls.select(
+            "link", "n", "shard", F.when(onward, best["shard"]).alias("wish"), (best["pull"] - F.get(pull, F.col("shard"))).alias("gain"),
+            F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(MOVE_PARTS)).cast("int").alias("part")), "neighbour-wishes")
+        # At most shards * shards * MOVE_PARTS rows; those that gain most per document go first.
+        wishes = asked.where("wish is not null").groupBy("shard", "wish", "part").agg(
+            F.sum("n").alias("n"), F.sum("gain").alias("gain")).collect()
+        admitted = []
+        for home, wish, part, n, _ in sorted(wishes, key=lambda row: (-row["gain"] / row["n"], *row[:3])):
+            if n <= room[wish]:
+                room[wish] -= n
+                room[home] += n
+                admitted.append((home * shards + wish) * MOVE_PARTS + part)
+        goes = ((F.col("shard") * shards + F.col("wish")) * MOVE_PARTS + F.col("part")).isin(admitted)
+        state = asked.select("link", "n", F.when(goes, F.col("wish")).otherwise(F.col("shard")).alias("shard"))
+        idle = 0 if admitted else idle + 1
+        if idle == 2:
+            break
+    moved = state.select("link", F.col("shard").alias("drawn"))
+    return homes.where("moves").join(moved, "link", "left").select(
+        "link", "n", F.coalesce("drawn", "shard").alias("shard"))
+
+
+def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS, rounds: int = ROUNDS,
+                    neighbours: str | None = None, neighbour_rounds: int = NEIGHBOUR_ROUNDS) -> DataFrame:
     """All columns of ``docs`` with ``shard`` (from 0) and ``slot``, its place there, from 0 without gaps.
 
     Counts differ by one document at most.  ``docs`` needs ``doc_id``; carry few columns.
+    ``neighbours`` names an array column with the keys that link a document to others; it is
+    left out of the result.
     """
-    placed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), docs["doc_id"].alias("id"),
-                         link.alias("link"))
-    rows = staged(placed.withColumn("start", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn(
-        "bucket", F.pmod(F.xxhash64("id", F.lit("bucket")), F.lit(BUCKETS)).cast("int")), "shard-rows")
+    keys = F.array().cast("array<long>") if neighbours is None else docs[neighbours]
+    placed = docs.select(F.struct(*(docs[c] for c in docs.columns if c != neighbours)).alias("document"),
+                         docs["doc_id"].alias("id"), link.alias("link"), keys.alias("keys"),
+                         F.monotonically_increasing_id().alias("row"))
+    # The row's own number spreads rows that repeat or lack an id.
+    stored = staged(placed.withColumn("start", F.pmod(F.xxhash64("id", "row"), F.lit(shards)).cast("int")).withColumn(
+        "bucket", F.pmod(F.xxhash64("id", "row", F.lit("bucket")), F.lit(BUCKETS)).cast("int")), "shard-rows")
+    rows = stored.drop("keys")
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
     slices = 1 + total // (BUCKETS * TASK_ROWS)
-    rows = rows.withColumn("slice", F.pmod(F.xxhash64("id", F.lit("slice")), F.lit(slices)).cast("int"))
+    rows = rows.withColumn("slice", F.pmod(F.xxhash64("id", "row", F.lit("slice")), F.lit(slices)).cast("int"))
 
     # Values with more documents than a bucket holds are few: below shards * BUCKETS.
     most = max(1, total // (shards * BUCKETS))
@@ -119,12 +196,22 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS, rounds:
 
     others = rows.join(groups, "link", "left_anti")
     counts = others.where("link is not null").groupBy("link", F.col("start").alias("shard")).agg(F.count("*").alias("n"))
-    communities = counts.withColumn("size", F.sum("n").over(Window.partitionBy("link"))).where("size > 1").drop("size")
-    homes = staged(propagated(communities, room, shards, rounds), "shard-homes")
+    communities = counts.withColumn("size", F.sum("n").over(Window.partitionBy("link")))
+    if neighbours is None:
+        homes = propagated(communities.where("size > 1").drop("size"), room, shards, rounds)
+    else:
+        links = staged(shared_keys(stored), "shard-links")
+        near = links.select("link", F.lit(True).alias("near")).distinct()
+        communities = communities.join(near, "link", "left").where("size > 1 or near").select("link", "shard", "n")
+        homes = staged(propagated(communities, room, shards, rounds).withColumn("moves", F.lit(True)), "shard-homes").union(
+            pieces.select("link", F.expr("end - begin"), "shard", F.lit(False)))
+        homes = drawn_to_neighbours(homes, links, room, shards, neighbour_rounds)
+    homes = staged(homes.select("link", "shard", F.col("n").alias("members")), "shard-homes")
     alone = F.col("shard").isNull()
     together = F.pmod(F.xxhash64("link"), F.lit(BUCKETS)).cast("int")
     moved = others.join(homes, "link", "left").select(
-        "document", "id", F.coalesce("shard", "start").alias("shard"), F.when(alone, 2).otherwise(1).alias("rank"),
+        "document", "id", F.coalesce("shard", "start").alias("shard"),
+        F.when(alone, 3).when(F.col("members") == 1, 2).otherwise(1).alias("rank"),
         F.when(alone, F.col("bucket")).otherwise(together).alias("bucket"), "slice")
     return _settled(staged(settled.select("document", "id", "shard", F.lit(0).alias("rank"), "bucket", "slice").union(moved),
                            "shard-choices"), quota)
