@@ -112,10 +112,12 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int = TASK_PIECES) -> DataFrame:
     """``pieces`` (``doc_id, piece, length``, ...) with their ``sequence_id`` and ``offset``.
 
-    All columns of ``pieces`` are carried along, so leave out those that are not needed.
+    All columns of ``pieces`` are carried along, so leave out those that are not needed.  Give a
+    stored table: the place of a row in it takes part in dealing, so that rows that repeat or
+    lack an id spread over tasks.
     """
     tasks = max(1, round(pieces.count() / task_pieces))
-    mix = F.xxhash64("doc_id", "piece", "length")
+    mix = F.xxhash64("doc_id", "piece", "length", F.monotonically_increasing_id())
     schema = StructType([*pieces.schema.fields, *_parse_datatype_string("sequence_id long, offset long").fields])
 
     def run(key: tuple, group: pa.Table) -> pa.Table:
@@ -127,7 +129,7 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, task_pieces: int
         placed = placed.append_column("sequence_id", pa.array(key[0].as_py() * (1 << 40) + sequences))
         return placed.append_column("offset", pa.array(offsets))
 
-    dealt = pieces.withColumns({"packing_mix": mix, "packing_task": F.pmod(mix, F.lit(tasks)).cast("int")})
+    dealt = pieces.withColumn("packing_mix", mix).withColumn("packing_task", F.pmod("packing_mix", F.lit(tasks)).cast("int"))
     return dealt.groupBy("packing_task").applyInArrow(run, schema)
 
 
