@@ -28,6 +28,7 @@ from math import ceil
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -120,7 +121,8 @@ def _search(shared, schema: StructType):
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item.
 
-    Documents are matched by ``doc_id``; rows without one stay.
+    Every row is judged by its own text, so a ``doc_id`` may repeat or be missing.
     """
-    hits = contained_items(docs, benchmark, size, threshold).select("doc_id")
-    return docs.join(hits, "doc_id", "left_anti").select(docs.columns)
+    digest = F.md5(docs["text"].cast("binary"))
+    hits = contained_items(docs.select(digest.alias("doc_id"), "text"), benchmark, size, threshold)
+    return docs.join(hits.select(F.col("doc_id").alias("found")), digest == F.col("found"), "left_anti")
