@@ -200,7 +200,8 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS, rounds:
     if neighbours is None:
         homes = propagated(communities.where("size > 1").drop("size"), room, shards, rounds)
     else:
-        links = staged(shared_keys(stored), "shard-links")
+        # Spread over files evenly, whatever share of the rows one key has.
+        links = staged(shared_keys(stored).repartition("link", "key"), "shard-links")
         near = links.select("link", F.lit(True).alias("near")).distinct()
         communities = communities.join(near, "link", "left").where("size > 1 or near").select("link", "shard", "n")
         homes = staged(propagated(communities, room, shards, rounds).withColumn("moves", F.lit(True)), "shard-homes").union(
