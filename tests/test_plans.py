@@ -66,3 +66,9 @@ def test_messages_are_parsed_where_they_are_read(spark, scratch, small_dir):
     finally:
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert "Exchange" in _formatted(log_jobs.bronze_project(spark, small_dir))
+
+
+def test_fields_are_read_in_one_walk_over_the_message(spark, small_dir):
+    judged = log_jobs.bronze_project(spark, small_dir)
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("variant_get(") <= 3  # is it one whole object, its fields' types, their values
