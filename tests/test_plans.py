@@ -72,3 +72,13 @@ def test_fields_are_read_in_one_walk_over_the_message(spark, small_dir):
     judged = log_jobs.bronze_project(spark, small_dir)
     plan = judged._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.count("variant_get(") <= 3  # is it one whole object, its fields' types, their values
+
+
+def test_a_large_file_of_one_row_group_is_dealt_out(spark, scratch, small_dir):
+    table(spark, small_dir, "tick_log").coalesce(1).write.parquet(f"{scratch}/tick_log.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")  # many parts, of which one holds all rows
+    try:
+        assert table(spark, scratch, "tick_log").rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+        assert "Exchange" in _formatted(log_jobs.bronze_project(spark, scratch))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
