@@ -232,3 +232,15 @@ def test_missing_readings_are_published_once(spark, small_dir, scratch):
     whole = log.union(added)
     assert whole.select("partition", "offset").distinct().count() == whole.count()
     assert recovery_jobs.republish_missing(spark, small_dir, log_path=f"{scratch}/log").count() == 0
+
+
+def test_compaction_joins_the_files_of_many_days_in_one_write(spark, scratch, monkeypatch):
+    table = silver_table(spark, f"{scratch}/silver")
+    for first in (1, 3):
+        for day in (10, 11, 12):
+            table.append(_rows(spark, [first, first + 1], day=day), SILVER_ORDER)
+    writes, write = [], table.write
+    monkeypatch.setattr(table, "write", lambda *args, **named: writes.append(1) or write(*args, **named))
+    files = upkeep.with_file_names(table, upkeep.compact(table)).select("dt", "file").distinct()
+    assert files.count() == 3 and len(writes) == 1
+    assert table.read().count() == 12
